@@ -33,22 +33,22 @@ def restrict_to_station_places(df: DataFrame, stations: DataFrame, match_pairs:
 
 
 def load_accidents(accidents: DataFrame, stations: DataFrame, first_year: int = 2016,
-                   last_year: int = 2021, match_pairs: bool = False) -> DataFrame:
+                   last_year: int = 2021, match_pairs: bool = False, carry=()) -> DataFrame:
     """Cleaned incidents: parsed start time, City, State and Severity present,
     years ``first_year``..``last_year`` inclusive, station places only.
 
-    Output: ID, Start_Time (timestamp_ntz), City, State, Severity, Date.
-    Repeated reports stay repeated.
+    Output: ID, Start_Time (timestamp_ntz), City, State, Severity, Date, then
+    the ``carry`` columns.  Repeated reports stay repeated.
     """
     start = parse_timestamp("Start_Time")
     df = (accidents
           .where(year_prefix_range("Start_Time", first_year, last_year))
           .where(F.col("City").isNotNull() & F.col("State").isNotNull() & F.col("Severity").isNotNull())
-          .select("ID", start.alias("Start_Time"), "City", "State", "Severity")
+          .select("ID", start.alias("Start_Time"), "City", "State", "Severity", *carry)
           .where(F.col("Start_Time").isNotNull()
                  & (F.year("Start_Time") >= first_year) & (F.year("Start_Time") <= last_year)))
     df = restrict_to_station_places(df, stations, match_pairs)
-    return df.select(*INCIDENT_COLUMNS[:-1], F.to_date("Start_Time").alias("Date"))
+    return df.select(*INCIDENT_COLUMNS[:-1], F.to_date("Start_Time").alias("Date"), *carry)
 
 
 def accidents_subset(accidents: DataFrame, stations: DataFrame, years=(2016, 2021),
