@@ -1,0 +1,61 @@
+"""Keyed tables updated by merges, stored as numbered snapshots.
+
+Each merge writes a complete new snapshot folder; a snapshot counts only once
+its ``_SUCCESS`` marker exists, so readers always see the last fully written
+version and a merge stopped half-way leaves the previous one in force.
+Snapshot numbers can follow a stream's batch ids, which makes replaying a
+batch rewrite the same snapshot instead of applying it twice.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roadlens.session import _local, is_complete, is_local_path, path_exists
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    if not path_exists(spark, path):
+        return []
+    if is_local_path(path):
+        return os.listdir(_local(path))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        found = []
+        for name in _children(self.spark, self.path):
+            m = _VERSION.match(name)
+            if m and is_complete(self.spark, f"{self.path}/{name}"):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def latest_version(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as snapshot ``version`` (replacing a partial or earlier
+        write of the same number) and return it as stored."""
+        target = f"{self.path}/v={version}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
