@@ -9,8 +9,6 @@ a count forecast serve as model-free baselines for the metric jobs.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,8 @@ from roadlens.operators import features as feat
 from roadlens.operators import metrics, models, sampling
 from roadlens.plans import city_day
 from roadlens.plans.city_day import CITY_DAY_JOB_SQL
-from roadlens.session import work_path
+from roadlens.session import is_complete, work_path
+from roadlens.sources import saved
 
 SPLIT_COLUMNS = ["City", "State", "Date", "Temperature", "Precipitation", "HighSeverityFlag", "AccidentCount",
                  "split"]
@@ -27,10 +26,12 @@ TRAIN_FRACTION = 0.8
 SEED = 42
 
 
-def split_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every city-day column plus ``split``, kept in memory for repeated passes."""
-    cd = city_day.city_day_table(spark, folder)
-    return sampling.time_split(cd, TRAIN_FRACTION).persist(StorageLevel.MEMORY_AND_DISK)
+def split_table(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
+    """Every city-day column plus ``split``, written once per input as Parquet
+    and reused: model fitting passes over it many times."""
+    path = work_path(spark, "city_day_split", folder, TRAIN_FRACTION)
+    build = lambda: sampling.time_split(city_day.city_day_table(spark, folder), TRAIN_FRACTION)
+    return saved.reuse_or_build(spark, path, build, refresh=refresh)
 
 
 def _train_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -164,24 +165,49 @@ def _scores(fitted: models.Fitted, test: DataFrame, label: str) -> DataFrame:
     return out.select("City", "State", "Date", F.col(label).cast("bigint").alias(label), "prediction")
 
 
+_FITTERS = {
+    "logistic_regression": lambda train, prep: models.fit_logistic(train, prep),
+    "rf_classifier": lambda train, prep: models.fit_random_forest_classifier(train, prep),
+    "linear_regression": lambda train, prep: models.fit_linear(train, prep, kind="ols"),
+    "rf_regressor": lambda train, prep: models.fit_random_forest_regressor(train, prep),
+}
+
+
+def trained(spark: SparkSession, folder: str, name: str, refresh: bool = False) -> models.Fitted:
+    """The fitted pipeline ``name`` for this input.
+
+    Models are trained once per input and parameter set and kept in the model
+    store under the work folder; later jobs load the stored copy (its scores
+    are identical to a fresh fit with the same seed).  ``refresh`` retrains.
+    """
+    params = (models.FOREST_TREES, models.FOREST_DEPTH, models.FOREST_SEED, TRAIN_FRACTION)
+    path = work_path(spark, "model_store", folder, *params) + f"/{name}"
+    if not refresh and is_complete(spark, f"{path}/_complete"):
+        return models.load(path)
+    train, _, prep = _prep(spark, folder)
+    fitted = _FITTERS[name](train, prep)
+    models.save(fitted, path)
+    return fitted
+
+
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, prep = _prep(spark, folder)
-    return _scores(models.fit_logistic(train, prep), test, feat.CLASS_LABEL)
+    _, test = _train_test(spark, folder)
+    return _scores(trained(spark, folder, "logistic_regression"), test, feat.CLASS_LABEL)
 
 
 def rf_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, prep = _prep(spark, folder)
-    return _scores(models.fit_random_forest_classifier(train, prep), test, feat.CLASS_LABEL)
+    _, test = _train_test(spark, folder)
+    return _scores(trained(spark, folder, "rf_classifier"), test, feat.CLASS_LABEL)
 
 
 def linear_regression(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, prep = _prep(spark, folder)
-    return _scores(models.fit_linear(train, prep, kind="ols"), test, feat.COUNT_LABEL)
+    _, test = _train_test(spark, folder)
+    return _scores(trained(spark, folder, "linear_regression"), test, feat.COUNT_LABEL)
 
 
 def rf_regressor(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, prep = _prep(spark, folder)
-    return _scores(models.fit_random_forest_regressor(train, prep), test, feat.COUNT_LABEL)
+    _, test = _train_test(spark, folder)
+    return _scores(trained(spark, folder, "rf_regressor"), test, feat.COUNT_LABEL)
 
 
 def ridge_lasso(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
@@ -195,22 +221,16 @@ def ridge_lasso(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFra
 
 
 def feature_importances(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    train, _, prep = _prep(spark, folder)
-    pairs = models.feature_importances(models.fit_random_forest_classifier(train, prep), k)
+    pairs = models.feature_importances(trained(spark, folder, "rf_classifier"), k)
     rows = [(i + 1, name, float(v)) for i, (name, v) in enumerate(pairs)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def _fit_all(train: DataFrame, prep: feat.Prep) -> list[models.Fitted]:
-    return [models.fit_logistic(train, prep), models.fit_random_forest_classifier(train, prep),
-            models.fit_linear(train, prep, kind="ols"), models.fit_random_forest_regressor(train, prep)]
-
-
 def _save_and_check(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> tuple:
     """Save, reload in a fresh read and compare every test score exactly."""
-    path = work_path(spark, "models", folder) + f"/{fitted.name}"
-    fitted.model.write().overwrite().save(path)
-    reloaded = models.Fitted(fitted.name, PipelineModel.load(path), fitted.score_col)
+    path = work_path(spark, "persisted_models", folder) + f"/{fitted.name}"
+    models.save(fitted, path)
+    reloaded = models.load(path)
     label = feat.CLASS_LABEL if fitted.score_col == "probability" else feat.COUNT_LABEL
     before = _scores(fitted, test, label)
     after = _scores(reloaded, test, label)
@@ -219,13 +239,24 @@ def _save_and_check(spark: SparkSession, folder: str, fitted: models.Fitted, tes
 
 
 def persist_models(spark: SparkSession, folder: str) -> DataFrame:
-    train, test, prep = _prep(spark, folder)
-    rows = [_save_and_check(spark, folder, f, test) for f in _fit_all(train, prep)]
+    """Save the four models with their preprocessing, reload each and check
+    that the reloaded copy scores the test split identically."""
+    _, test = _train_test(spark, folder)
+    rows = [_save_and_check(spark, folder, trained(spark, folder, name), test) for name in _FITTERS]
     return spark.createDataFrame(rows, "model string, test_rows long, same_after_reload boolean")
 
 
-def _classifier_summary(fitted: models.Fitted, test: DataFrame) -> DataFrame:
-    scored = _scores(fitted, test, feat.CLASS_LABEL)
+def _stored_scores(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame, label: str) -> DataFrame:
+    """Score the test split once and keep the scores as a table: the metrics
+    below make several passes, and each pass would otherwise ship and run
+    the whole model again."""
+    path = work_path(spark, "test_scores", folder) + f"/{fitted.name}"
+    saved.write_parquet(_scores(fitted, test, label), path)
+    return spark.read.parquet(path)
+
+
+def _classifier_summary(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> DataFrame:
+    scored = _stored_scores(spark, folder, fitted, test, feat.CLASS_LABEL)
     auc = metrics.roc_auc(scored, feat.CLASS_LABEL, "probability").select("auc").scalar()
     ap = metrics.average_precision(scored, feat.CLASS_LABEL, "probability").select("average_precision").scalar()
     tuned = metrics.threshold_table(scored, feat.CLASS_LABEL, "probability").where("best")
@@ -242,11 +273,10 @@ def severity_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the logistic and forest classifiers, tune each threshold on the test
     split, save both models and report ROC-AUC, average precision, threshold,
     macro-F1 and accuracy per model."""
-    train, test, prep = _prep(spark, folder)
+    _, test = _train_test(spark, folder)
     out = None
-    for fitted in (models.fit_logistic(train, prep), models.fit_random_forest_classifier(train, prep)):
-        fitted.model.write().overwrite().save(work_path(spark, "models", folder) + f"/{fitted.name}")
-        part = _classifier_summary(fitted, test)
+    for name in ("logistic_regression", "rf_classifier"):
+        part = _classifier_summary(spark, folder, trained(spark, folder, name), test)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -254,11 +284,11 @@ def severity_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
 def count_regressor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit least squares and the forest for daily counts, save both and report
     MAE, MSE, RMSE and R^2 on the test split."""
-    train, test, prep = _prep(spark, folder)
+    _, test = _train_test(spark, folder)
     out = None
-    for fitted in (models.fit_linear(train, prep, kind="ols"), models.fit_random_forest_regressor(train, prep)):
-        fitted.model.write().overwrite().save(work_path(spark, "models", folder) + f"/{fitted.name}")
-        scored = _scores(fitted, test, feat.COUNT_LABEL)
+    for name in ("linear_regression", "rf_regressor"):
+        fitted = trained(spark, folder, name)
+        scored = _stored_scores(spark, folder, fitted, test, feat.COUNT_LABEL)
         part = metrics.regression_metrics(scored, feat.COUNT_LABEL, "prediction").select(
             F.lit(fitted.name).alias("model"), "*")
         out = part if out is None else out.unionByName(part)
