@@ -100,4 +100,4 @@ def mark_first_k(df: DataFrame, group_cols: list[str], bucket_col: str, order_co
     cut = rows.where(F.col("_state") == "cut")
     pos = F.row_number().over(Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols))
     cut = cut.withColumn(flag_col, pos <= F.col("_need"))
-    return settled.unionByName(cut).drop("_state", "_need")
+    return settled.unionByName(cut).select(*df.columns, flag_col)

@@ -207,8 +207,10 @@ def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
         for j in range(len(cols)):
             a, b = min(i, j), max(i, j)
             n, sxx, syy, sxy = (F.col(f"{p}_{a}_{b}") for p in ("n", "sxx", "syy", "sxy"))
-            r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            # Clamp rounding noise into [-1, 1]; the clamp sits inside the
+            # condition because least/greatest would turn a NULL into a bound.
+            r = F.when((n >= 2) & (sxx > 0) & (syy > 0),
+                       F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
             entries.append(F.struct(F.lit(cols[i]).alias("col_x"), F.lit(cols[j]).alias("col_y"),
                                     F.coalesce(n, F.lit(0)).cast("bigint").alias("n"), r.alias("r")))
     return stats.select(F.inline(F.array(*entries)))
