@@ -226,16 +226,30 @@ def feature_importances(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def _stored_scores(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame, label: str,
+                   tag: str = "latest") -> DataFrame:
+    """Score the test split once and keep the scores as a table: metrics and
+    comparisons make several passes, and each pass would otherwise ship and
+    run the whole model again."""
+    path = work_path(spark, "test_scores", folder) + f"/{fitted.name}/{tag}"
+    saved.write_parquet(_scores(fitted, test, label), path)
+    return spark.read.parquet(path)
+
+
 def _save_and_check(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> tuple:
-    """Save, reload in a fresh read and compare every test score exactly."""
+    """Save, reload in a fresh read and compare every test score exactly.
+
+    Each model scores the test split once; the comparison runs on the two
+    stored score tables, so the model is shipped to the executors twice, not
+    once per comparison pass."""
     path = work_path(spark, "persisted_models", folder) + f"/{fitted.name}"
     models.save(fitted, path)
     reloaded = models.load(path)
     label = feat.CLASS_LABEL if fitted.score_col == "probability" else feat.COUNT_LABEL
-    before = _scores(fitted, test, label)
-    after = _scores(reloaded, test, label)
+    before = _stored_scores(spark, folder, fitted, test, label, tag="before_reload")
+    after = _stored_scores(spark, folder, reloaded, test, label, tag="after_reload")
     same = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
-    return fitted.name, test.count(), bool(same)
+    return fitted.name, before.count(), bool(same)
 
 
 def persist_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,15 +260,6 @@ def persist_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, test_rows long, same_after_reload boolean")
 
 
-def _stored_scores(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame, label: str) -> DataFrame:
-    """Score the test split once and keep the scores as a table: the metrics
-    below make several passes, and each pass would otherwise ship and run
-    the whole model again."""
-    path = work_path(spark, "test_scores", folder) + f"/{fitted.name}"
-    saved.write_parquet(_scores(fitted, test, label), path)
-    return spark.read.parquet(path)
-
-
 def _classifier_summary(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> DataFrame:
     scored = _stored_scores(spark, folder, fitted, test, feat.CLASS_LABEL)
     auc = metrics.roc_auc(scored, feat.CLASS_LABEL, "probability").select("auc").scalar()
