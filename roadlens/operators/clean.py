@@ -45,8 +45,8 @@ def load_accidents(accidents: DataFrame, stations: DataFrame, first_year: int =
           .where(year_prefix_range("Start_Time", first_year, last_year))
           .where(F.col("City").isNotNull() & F.col("State").isNotNull() & F.col("Severity").isNotNull())
           .select("ID", start.alias("Start_Time"), "City", "State", "Severity", *carry)
-          .where(F.col("Start_Time").isNotNull()
-                 & (F.year("Start_Time") >= first_year) & (F.year("Start_Time") <= last_year)))
+          # One membership test: the parse runs once per row and a NULL time fails it.
+          .where(F.year("Start_Time").isin(list(range(first_year, last_year + 1)))))
     df = restrict_to_station_places(df, stations, match_pairs)
     return df.select(*INCIDENT_COLUMNS[:-1], F.to_date("Start_Time").alias("Date"), *carry)
 
