@@ -101,3 +101,48 @@ def mark_first_k(df: DataFrame, group_cols: list[str], bucket_col: str, order_co
     pos = F.row_number().over(Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols))
     cut = cut.withColumn(flag_col, pos <= F.col("_need"))
     return settled.unionByName(cut).select(*df.columns, flag_col)
+
+
+def exact_quantile(df: DataFrame, group_cols: list[str], value_col: str, q: float,
+                   accuracy: int = 10_000, out_col: str = "quantile") -> DataFrame:
+    """Exact quantile per group (linear interpolation at position q(n-1)),
+    with memory bounded even for a group holding most rows.
+
+    Pass 1 sketches each group (``percentile_approx``, rank error at most
+    n/accuracy) to find a value window [lo, hi] that must contain the two
+    order statistics around position q(n-1), and counts the rows below it.
+    Pass 2 keeps only rows inside the window, counts them per distinct value,
+    and walks that short list to the exact order statistics.  A large group's
+    window holds about 4n/accuracy rows, and a group of at most 4 * accuracy
+    rows is ordered whole, so no task holds more than that of any group.
+    """
+    v = F.col(value_col).cast("double")
+    data = df.select(*group_cols, v.alias("_v")).where(F.col("_v").isNotNull())
+    delta = 2.0 / accuracy
+    lo_q, hi_q = max(0.0, q - delta), min(1.0, q + delta)
+    sketch = data.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_b"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    # A group of at most 4 * accuracy rows is small enough to order whole, and
+    # beyond that size the window margin exceeds the sketch's rank error.
+    small = F.col("_n") <= 4 * accuracy
+    sketch = sketch.select(*group_cols, "_n",
+                           F.when(small | F.lit(lo_q == 0.0), F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
+                           F.when(small | F.lit(hi_q == 1.0), F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"))
+    joined = data.join(sketch, group_cols)
+    below = joined.groupBy(*group_cols).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = (joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+              .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    pos = (F.col("_n") - 1) * q
+    ranked = (inside.join(sketch.select(*group_cols, "_n"), group_cols).join(below, group_cols)
+              .withColumn("_k", F.floor(pos).cast("long")).withColumn("_frac", pos - F.floor(pos)))
+    # Running counts over the window's distinct values (a short list per group).
+    running = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+    picked = ranked.groupBy(*group_cols).agg(
+        F.min(F.when(F.col("_upto") > F.col("_k"), F.col("_v"))).alias("_lower"),
+        F.min(F.when(F.col("_upto") > F.col("_k") + 1, F.col("_v"))).alias("_upper"),
+        F.first("_frac").alias("_frac"))
+    upper = F.when(F.col("_frac") > 0, F.col("_upper")).otherwise(F.col("_lower"))
+    return picked.select(*group_cols, (F.col("_lower") + (upper - F.col("_lower")) * F.col("_frac")).alias(out_col))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import SEASON_NAMES, day_of_week, season_order
 from roadlens.functions.parsing import minutes_between, parse_timestamp
-from roadlens.operators import clean, profile
+from roadlens.operators import clean, ordering, profile
 from roadlens.plans import city_day
 from roadlens.plans.city_day import CITY_DAY_JOB_SQL, LOAD_ACCIDENTS_SQL, _parse_ts_sql
 from roadlens.sources import tables
@@ -127,11 +127,17 @@ def _durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per place: n, mean, exact median and max incident duration in minutes."""
+    """Per place: n, mean, exact median and max incident duration in minutes.
+
+    Durations are nearly distinct per row and one place can hold a large share
+    of all incidents, so the median uses the bounded two-pass exact quantile.
+    """
     d = _durations(spark, folder)
-    return d.groupBy("City", "State").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean_minutes"),
-        F.percentile("duration", 0.5).alias("median_minutes"), F.max("duration").alias("max_minutes"))
+    moments = d.groupBy("City", "State").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("duration").alias("mean_minutes"), F.max("duration").alias("max_minutes"))
+    median = ordering.exact_quantile(d, ["City", "State"], "duration", 0.5, out_col="median_minutes")
+    return moments.join(median, ["City", "State"]).select(
+        "City", "State", "n", "mean_minutes", "median_minutes", "max_minutes")
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

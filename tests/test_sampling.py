@@ -79,3 +79,16 @@ def test_class_weights_balance(spark):
     df = spark.createDataFrame([(0,), (0,), (0,), (1,)], "HighSeverityFlag int")
     got = {r.HighSeverityFlag: r.weight for r in class_weight_table(df).collect()}
     assert round(got[0], 6) == round(2 / 3, 6) and got[1] == 2.0
+
+
+def test_exact_quantile_matches_numpy_on_a_hot_group(spark):
+    rng = np.random.default_rng(4)
+    hot = rng.exponential(30, 20000).round(2)
+    cold = rng.integers(1, 50, 7)
+    tiny = [5.0]
+    rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [("one", v) for v in tiny]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for q in (0.5, 0.9, 0.01):
+        got = {r.g: r.quantile for r in ordering.exact_quantile(df, ["g"], "v", q, accuracy=500).collect()}
+        for g, vals in (("hot", hot), ("cold", cold), ("one", tiny)):
+            assert abs(got[g] - float(np.quantile(np.asarray(vals, float), q))) < 1e-9
