@@ -79,3 +79,10 @@ def add_lag_features(df: DataFrame, value_col: str = "AccidentCount", partition_
         f"{value_col}_lag1": F.lag(F.col(value_col).cast("double"), 1).over(w),
         f"{value_col}_7d_ma": F.avg(F.col(value_col).cast("double")).over(frame),
     })
+
+
+def day_positions(df: DataFrame, series_cols=("station",), date_col: str = "date", out_col: str = "position") -> DataFrame:
+    """Zero-based position of each row in its series, in date order (for
+    plotting a series against its row number rather than the calendar)."""
+    w = Window.partitionBy(*series_cols).orderBy(F.col(date_col).asc_nulls_last())
+    return df.withColumn(out_col, (F.row_number().over(w) - 1).cast("int"))

@@ -29,8 +29,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header, replacing earlier output (a folder of part files)."""
+    """CSV with a header, replacing earlier output (a folder of part files).
+
+    Values are written exactly: the writer's default trimming of leading and
+    trailing spaces is turned off, since stray spaces distinguish values.
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
        .csv(path))
 
@@ -38,6 +43,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV table back with declared types (no inference)."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").option("enforceSchema", False)
             .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .csv(path))
