@@ -45,10 +45,29 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock.
+
+    For zone-less timestamps the difference is taken on the local clock
+    values themselves, independent of the session time zone (a span across a
+    daylight-saving change keeps its written length).
+    """
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
 def minutes_between(start, end) -> Column:
-    """Fractional minutes from ``start`` to ``end`` (both timestamps)."""
-    return (F.unix_micros(_col(end).cast("timestamp")) -
-            F.unix_micros(_col(start).cast("timestamp"))) / F.lit(60_000_000.0)
+    """Fractional minutes from ``start`` to ``end``."""
+    return micros_between(start, end) / F.lit(60_000_000.0)
+
+
+def wall_clock_instant(c) -> Column:
+    """A ``timestamp`` whose UTC reading equals the zone-less local value.
+
+    Event-time windows align to UTC day boundaries; mapping local clock values
+    this way makes a one-day window a local calendar day in any session zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(micros_between(epoch, _col(c)))
 
 
 def year_prefix_range(c, first_year: int, last_year: int) -> Column:

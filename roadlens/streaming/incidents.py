@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.parsing import parse_timestamp
+from roadlens.functions.parsing import micros_between, parse_timestamp, wall_clock_instant
 from roadlens.session import path_exists
 
 LATENESS_DAYS = 3
@@ -96,9 +96,8 @@ def late_arrivals(spark: SparkSession, landing: str, out: str, pattern: str = "*
     than 24 hours late, and the largest delay in hours."""
     arrivals = read_arrivals(spark, landing, pattern, max_files_per_trigger)
     start = parse_timestamp("Start_Time")
-    delay = (F.unix_micros(F.col("Ingested_At").cast("timestamp"))
-             - F.unix_micros(start.cast("timestamp"))) / 3.6e9
-    df = arrivals.select(F.col("Ingested_At").cast("timestamp").alias("arrived_at"), start.alias("_start"),
+    delay = micros_between(start, F.col("Ingested_At")) / 3.6e9
+    df = arrivals.select(wall_clock_instant("Ingested_At").alias("arrived_at"), start.alias("_start"),
                          delay.alias("delay_hours"))
     agg = (df.withWatermark("arrived_at", "0 seconds")
            .groupBy(F.window("arrived_at", "1 day").alias("day"))
@@ -113,7 +112,9 @@ def late_arrivals(spark: SparkSession, landing: str, out: str, pattern: str = "*
 
 def late_arrivals_result(spark: SparkSession, out: str) -> DataFrame:
     def shape(day: Column, arrived: Column, unparsed: Column, late: Column, max_delay: Column) -> list[Column]:
-        return [F.to_date(day.getField("start")).alias("arrival_date"), arrived.alias("arrived"),
+        # Window starts are wall-clock instants read in UTC (see wall_clock_instant).
+        start_day = F.date_from_unix_date(F.floor(F.unix_micros(day.getField("start")) / 86_400_000_000).cast("int"))
+        return [start_day.alias("arrival_date"), arrived.alias("arrived"),
                 unparsed.alias("unparsed"), late.alias("late"), max_delay.alias("max_delay_hours")]
 
     f = spark.read.parquet(f"{out}/final")
