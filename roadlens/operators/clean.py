@@ -1,9 +1,9 @@
 """Cleaning raw incident reports.
 
-Incidents are kept only for places that have a weather station.  As in the
-study this reproduces, City and State are tested separately against the
-station list (a city named like a station city, in any station state, is
-kept); ``match_pairs=True`` tests the (City, State) pair instead.  Values are
+Incidents are kept only for places that have a weather station.  By
+default City and State are tested separately against the station list (a
+city named like a station city, in any station state, is kept);
+``match_pairs=True`` tests the (City, State) pair instead.  Values are
 compared as exact text: case and stray spaces matter.
 """
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import SEASON_NAMES
 
-# Candidate model features (the study's list); Season is the only categorical one.
+# Candidate model features; Season is the only categorical one.
 CANDIDATE_FEATURES = ["Month", "DayOfWeek", "is_weekend", "Is_Holiday", "Season", "Temperature",
                       "Precipitation", "is_rainy", "AccidentCount_lag1", "AccidentCount_7d_ma"]
 CATEGORICAL = "Season"

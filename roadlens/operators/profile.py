@@ -111,7 +111,7 @@ def describe_text(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def profile_describe(df: DataFrame, exclude=("Date",)) -> DataFrame:
-    """pandas-style ``describe``: numeric moments and quartiles, text counts."""
+    """Column summary: numeric moments and quartiles, text counts and top value."""
     num = [c for c in numeric_columns(df) if c not in exclude]
     txt = [c for c in text_columns(df) if c not in exclude]
     numeric = describe_numeric(df, num).select(

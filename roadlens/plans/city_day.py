@@ -1,4 +1,4 @@
-"""Building the city-day feature table, the study's central dataset.
+"""Building the city-day feature table, the central dataset of the analyses.
 
 ``city_day_dataset``  incidents 2016-2021 (a range) -> one feature row per
                       place and day, with weather, holidays, calendar,
@@ -18,10 +18,10 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructType)
 
 from roadlens.operators import clean, enrich, panel
-from roadlens.session import work_path
+from roadlens.session import is_complete, work_path
 from roadlens.sources import saved, tables
 
-# Analysis years of the study: a range for the cleaned incidents, a set for the saved subset.
+# Analysis years: a range for the cleaned incidents, a set for the saved subset.
 FIRST_YEAR, LAST_YEAR = 2016, 2021
 SUBSET_YEARS = (2016, 2021)
 
@@ -121,13 +121,12 @@ def city_day_path(spark: SparkSession, folder: str) -> str:
     return work_path(spark, "city_day", folder, SUBSET_YEARS)
 
 
-def city_day_table(spark: SparkSession, folder: str) -> DataFrame:
+def city_day_table(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
     """The written city-day table for analysis jobs; built by ``city_day_job``
-    when no complete copy exists for this input."""
+    when no complete copy exists for this input, or when ``refresh`` is set."""
     path = city_day_path(spark, folder)
-    from roadlens.session import is_complete
-    if not is_complete(spark, path):
-        city_day_job(spark, folder)
+    if refresh or not is_complete(spark, path):
+        city_day_job(spark, folder, refresh_subset=refresh)
     return saved.read_csv(spark, path, CITY_DAY_SCHEMA)
 
 

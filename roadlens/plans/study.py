@@ -1,4 +1,4 @@
-"""The study's statistical questions over the city-day table.
+"""Statistical questions over the city-day table.
 
 * Do rainy days have more incidents than dry ones?  (Welch t, Mann-Whitney U)
 * Is severity different on holidays?                 (Welch t)
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import enrich, hypothesis, sampling
 from roadlens.plans import city_day
-from roadlens.plans.city_day import CITY_DAY_JOB_SQL, DISTINCT_HOLIDAYS_SQL
+from roadlens.plans.city_day import CITY_DAY_JOB_SQL, DISTINCT_HOLIDAYS_SQL, LOAD_WEATHER_SQL
 from roadlens.sources import tables
 
 ALPHA = 0.05
@@ -58,7 +58,7 @@ def anova_day_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hypothesis_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The study's three tests side by side: statistic, p-value, decision."""
+    """The three headline tests side by side: statistic, p-value, decision."""
     cd = city_day.city_day_table(spark, folder)
     rain = hypothesis.welch_ttest(cd, "AccidentCount", "is_rainy", ALPHA).select(
         F.lit("rain_count").alias("test"), (F.col("n1") + F.col("n0")).alias("n"),
@@ -102,6 +102,27 @@ def holiday_effect_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.col("HighSeverityFlag").cast("double")).alias("high_share"))
 
 
+def rain_lag_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident counts by rain on the day and on the day before.
+
+    Wet roads persist after rain stops; splitting city-days by whether it
+    rained that day and the previous day separates the two effects.  The
+    previous day's rain comes from the place's weather readings (any reading
+    with precipitation > 0); a day without readings counts as dry, as in
+    the rain flag.
+    """
+    cd = city_day.city_day_table(spark, folder)
+    wet = (enrich.load_weather(tables.weather_daily(spark, folder), tables.stations(spark, folder))
+           .groupBy("City", "State", "Date")
+           .agg(F.max(F.when(F.col("Precipitation") > 0, 1).otherwise(0)).alias("rained_yesterday"))
+           .withColumn("Date", F.date_add("Date", 1)))
+    joined = cd.join(wet, ["City", "State", "Date"], "left").withColumn(
+        "rained_yesterday", F.coalesce("rained_yesterday", F.lit(0)))
+    return joined.groupBy("is_rainy", "rained_yesterday").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.col("AccidentCount").cast("double")).alias("mean_count"),
+        F.avg(F.col("HighSeverityFlag").cast("double")).alias("high_share"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  p-values need the incomplete beta function, which
 # DuckDB lacks, so only tests whose whole row is arithmetic get a statement.
@@ -115,6 +136,16 @@ SELECT City, State, Date, Is_Holiday,
        CASE WHEN Date - INTERVAL 1 DAY IN (SELECT Date FROM off) THEN 1 ELSE 0 END AS post_holiday
 FROM cd"""
 
+RAIN_LAG_EFFECT_SQL = f"""
+WITH cd AS ({CITY_DAY_JOB_SQL}), w AS ({LOAD_WEATHER_SQL}),
+wet AS (SELECT City, State, Date + INTERVAL 1 DAY AS Date,
+               max(CASE WHEN Precipitation > 0 THEN 1 ELSE 0 END) AS rained_yesterday
+        FROM w GROUP BY City, State, Date)
+SELECT cd.is_rainy, coalesce(wet.rained_yesterday, 0) AS rained_yesterday, count(*) AS rows,
+       avg(cd.AccidentCount) AS mean_count, avg(cd.HighSeverityFlag) AS high_share
+FROM cd LEFT JOIN wet ON wet.City = cd.City AND wet.State = cd.State AND CAST(wet.Date AS DATE) = cd.Date
+GROUP BY 1, 2"""
+
 HOLIDAY_EFFECT_SUMMARY_SQL = f"""
 WITH a AS ({HOLIDAY_ADJACENCY_SQL.replace('SELECT City, State, Date, Is_Holiday,', 'SELECT cd.*,')})
 SELECT CASE WHEN Is_Holiday = 1 THEN 'holiday' WHEN pre_holiday = 1 THEN 'pre_holiday'

@@ -1 +1 @@
-"""Reading the study's raw tables and writing / reusing saved tables."""
+"""Reading the raw incident and weather tables and writing / reusing saved tables."""

@@ -1,4 +1,4 @@
-"""The raw study tables, one Parquet table per name inside an input folder.
+"""The raw tables, one Parquet table per name inside an input folder.
 
 =============  ============================================================
 accidents      one row per delivered incident report (the large table)
