@@ -2,8 +2,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from roadlens.operators import features as feat
 from roadlens.operators import models

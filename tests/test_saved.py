@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadlens.operators import clean
 from roadlens.sources import saved
