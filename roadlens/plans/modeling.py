@@ -236,20 +236,25 @@ def _stored_scores(spark: SparkSession, folder: str, fitted: models.Fitted, test
     return spark.read.parquet(path)
 
 
+def _score_expr(fitted: models.Fitted, scored: DataFrame):
+    return models.positive_probability(scored) if fitted.score_col == "probability" else F.col("prediction")
+
+
 def _save_and_check(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> tuple:
     """Save, reload in a fresh read and compare every test score exactly.
 
-    Each model scores the test split once; the comparison runs on the two
-    stored score tables, so the model is shipped to the executors twice, not
-    once per comparison pass."""
+    Both models score the same rows in one pass: the in-memory model's score
+    is kept as a column, the reloaded model scores those rows, and any row
+    where the two differ fails the check."""
     path = work_path(spark, "persisted_models", folder) + f"/{fitted.name}"
     models.save(fitted, path)
     reloaded = models.load(path)
-    label = feat.CLASS_LABEL if fitted.score_col == "probability" else feat.COUNT_LABEL
-    before = _stored_scores(spark, folder, fitted, test, label, tag="before_reload")
-    after = _stored_scores(spark, folder, reloaded, test, label, tag="after_reload")
-    same = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
-    return fitted.name, before.count(), bool(same)
+    first = fitted.score(test)
+    first = first.select(*test.columns, _score_expr(fitted, first).alias("_before"))
+    second = reloaded.score(first)
+    differs = ~F.col("_before").eqNullSafe(_score_expr(reloaded, second))
+    same = second.where(differs).isEmpty()
+    return fitted.name, test.count(), bool(same)
 
 
 def persist_models(spark: SparkSession, folder: str) -> DataFrame:
