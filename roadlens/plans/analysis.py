@@ -326,3 +326,18 @@ SELECT inc.* FROM inc SEMI JOIN top USING (City, State)""")
 
 APPROX_DISTINCT_INCIDENTS_EXACT_SQL = _on_incidents("""
 SELECT State, year(Date) AS Year, count(*) AS rows, count(DISTINCT ID) AS distinct_ids FROM inc GROUP BY ALL""")
+
+HISTOGRAM_SQL = _on_city_day("""
+, v AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM cd WHERE {c} IS NOT NULL"
+    for c in HISTOGRAM_COLUMNS) + """),
+r0 AS (SELECT column_name, min(value) AS lo0, max(value) AS hi0 FROM v GROUP BY column_name),
+r AS (SELECT column_name, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+g AS (SELECT column_name, lo, hi, b AS bin, lo + (hi - lo) * b / 30.0 AS lower, lo + (hi - lo) * (b + 1) / 30.0 AS upper
+      FROM r, range(0, 30) t(b)),
+placed AS (SELECT g.column_name, g.bin FROM v JOIN g ON v.column_name = g.column_name
+           AND ((v.value >= g.lower AND v.value < g.upper) OR (g.bin = 29 AND v.value >= g.lower)))
+SELECT g.column_name, CAST(g.bin AS INTEGER) AS bin, g.lower, g.upper, count(p.bin) AS count
+FROM g LEFT JOIN placed p ON p.column_name = g.column_name AND p.bin = g.bin
+GROUP BY g.column_name, g.bin, g.lower, g.upper""")

@@ -393,3 +393,31 @@ FROM t"""
 RESIDUALS_SQL = _SPLIT_CTE + """
 SELECT City, State, Date, CAST(AccidentCount AS DOUBLE) AS actual, AccidentCount_7d_ma AS predicted,
        AccidentCount - AccidentCount_7d_ma AS residual FROM t"""
+
+_NUMERIC_FEATURES = ["Month", "DayOfWeek", "is_weekend", "Is_Holiday", "Temperature", "Precipitation", "is_rainy",
+                     "AccidentCount_lag1", "AccidentCount_7d_ma"]
+
+DROP_ALL_NULL_COLUMNS_SQL = _SPLIT_CTE + "\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name FROM s WHERE split = 'train' HAVING count({c}) = 0"
+    for c in ["Month", "DayOfWeek", "is_weekend", "Is_Holiday", "Season", "Temperature", "Precipitation", "is_rainy",
+              "AccidentCount_lag1", "AccidentCount_7d_ma"])
+
+FIT_IMPUTERS_SQL = _SPLIT_CTE + """
+, tr AS (SELECT * FROM s WHERE split = 'train'),
+m AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(quantile_cont({c}, 0.5) AS DOUBLE) AS numeric_fill, "
+    f"CAST(NULL AS VARCHAR) AS text_fill, count({c}) AS n FROM tr" for c in _NUMERIC_FEATURES) + """
+  UNION ALL
+  SELECT 'Season', NULL, (SELECT Season FROM tr WHERE Season IS NOT NULL GROUP BY Season
+                          ORDER BY count(*) DESC, Season LIMIT 1), count(Season) FROM tr)
+SELECT column_name, numeric_fill, text_fill FROM m WHERE n > 0"""
+
+ONE_HOT_SEASON_SQL = _SPLIT_CTE + """
+, fill AS (SELECT Season AS f FROM s WHERE split = 'train' AND Season IS NOT NULL GROUP BY Season
+           ORDER BY count(*) DESC, Season LIMIT 1),
+filled AS (SELECT s.*, coalesce(Season, (SELECT f FROM fill)) AS fs FROM s),
+known AS (SELECT DISTINCT fs FROM filled WHERE split = 'train' AND fs IS NOT NULL)
+SELECT City, State, Date, split,""" + ",".join(
+    f"\n       CAST(CASE WHEN fs = '{v}' AND '{v}' IN (SELECT fs FROM known) THEN 1 ELSE 0 END AS INTEGER)"
+    f" AS Season_{v}" for v in sorted(["Winter", "Spring", "Summer", "Fall"])) + """
+FROM filled"""
