@@ -341,3 +341,8 @@ placed AS (SELECT g.column_name, g.bin FROM v JOIN g ON v.column_name = g.column
 SELECT g.column_name, CAST(g.bin AS INTEGER) AS bin, g.lower, g.upper, count(p.bin) AS count
 FROM g LEFT JOIN placed p ON p.column_name = g.column_name AND p.bin = g.bin
 GROUP BY g.column_name, g.bin, g.lower, g.upper""")
+
+PROFILE_SCHEMA_SQL = _on_city_day(" UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null, count(*) AS rows FROM cd"
+    for i, f in enumerate(city_day.CITY_DAY_SCHEMA.fields)))
