@@ -346,3 +346,19 @@ PROFILE_SCHEMA_SQL = _on_city_day(" UNION ALL ".join(
     f"SELECT CAST({i + 1} AS INTEGER) AS position, '{f.name}' AS column_name, "
     f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null, count(*) AS rows FROM cd"
     for i, f in enumerate(city_day.CITY_DAY_SCHEMA.fields)))
+
+_DESCRIBE_NUMERIC = [f.name for f in city_day.CITY_DAY_SCHEMA.fields
+                     if f.dataType.simpleString() in ("int", "bigint", "double")]
+_DESCRIBE_TEXT = [f.name for f in city_day.CITY_DAY_SCHEMA.fields if f.dataType.simpleString() == "string"]
+
+PROFILE_DESCRIBE_SQL = _on_city_day(" UNION ALL ".join(
+    [f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min,
+       quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
+       CAST(max({c}) AS DOUBLE) AS max, CAST(NULL AS BIGINT) AS "unique", CAST(NULL AS VARCHAR) AS top,
+       CAST(NULL AS BIGINT) AS freq FROM cd""" for c in _DESCRIBE_NUMERIC] +
+    [f"""SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN count({c}) > 0 THEN count(DISTINCT {c}) END,
+       (SELECT {c} FROM cd WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1),
+       (SELECT count(*) FROM cd WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)
+FROM cd""" for c in _DESCRIBE_TEXT]))

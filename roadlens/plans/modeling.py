@@ -421,3 +421,24 @@ SELECT City, State, Date, split,""" + ",".join(
     f"\n       CAST(CASE WHEN fs = '{v}' AND '{v}' IN (SELECT fs FROM known) THEN 1 ELSE 0 END AS INTEGER)"
     f" AS Season_{v}" for v in sorted(["Winter", "Spring", "Summer", "Fall"])) + """
 FROM filled"""
+
+CLASSIFICATION_REPORT_SQL = _MACRO_F1_CTE + """
+, best AS (SELECT threshold FROM m ORDER BY macro_f1 DESC, threshold LIMIT 1),
+pr AS (SELECT label AS a, CASE WHEN score >= (SELECT threshold FROM best) THEN 1 ELSE 0 END AS p FROM t),
+cm AS (SELECT count(*) FILTER (WHERE a = 0 AND p = 0) AS c00, count(*) FILTER (WHERE a = 0 AND p = 1) AS c01,
+             count(*) FILTER (WHERE a = 1 AND p = 0) AS c10, count(*) FILTER (WHERE a = 1 AND p = 1) AS c11 FROM pr),
+k AS (SELECT '0' AS label, c00 AS tp, c10 AS fp, c01 AS fn, c00 + c01 AS support, c00 + c10 + c01 > 0 AS present FROM cm
+      UNION ALL
+      SELECT '1', c11, c01, c10, c10 + c11, c11 + c01 + c10 > 0 FROM cm),
+rates AS (SELECT label, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall, support, present FROM k),
+scores AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+      FROM rates)
+SELECT label, precision, recall, f1, support FROM scores WHERE present
+UNION ALL
+SELECT 'accuracy', NULL, NULL, (SELECT (c00 + c11) / (c00 + c01 + c10 + c11) FROM cm), (SELECT sum(support) FROM scores)
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT sum(support) FROM scores) FROM scores WHERE present
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM scores"""
