@@ -39,14 +39,10 @@ CITY_DAY_COLUMNS = [f.name for f in CITY_DAY_SCHEMA.fields]
 LAG_COLUMNS = ["AccidentCount_lag1", "AccidentCount_7d_ma"]
 
 
-def city_day_features(incidents: DataFrame, weather: DataFrame, holiday_dates: DataFrame,
-                      demographics: DataFrame | None = None) -> DataFrame:
-    """incidents -> city-day rows with every feature, in the table's column order.
-
-    Steps: aggregate per (City, State, Date) -> left join weather -> holiday
-    flag -> calendar parts -> rain flag -> demographics (optional) -> lag and
-    moving average within each City, ordered by Date then State.
-    """
+def city_day_base(incidents: DataFrame, weather: DataFrame, holiday_dates: DataFrame,
+                  demographics: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """City-day rows with every feature except the lag columns, and the names
+    of the demographic columns they carry."""
     df = panel.aggregate_city_day(incidents)
     df = enrich.add_weather(df, weather)
     df = enrich.add_holiday_flag(df, holiday_dates)
@@ -59,9 +55,26 @@ def city_day_features(incidents: DataFrame, weather: DataFrame, holiday_dates: D
                      for c in demographics.columns if c != "City"]
         if "Population" in demographics.columns:
             demo_cols.append("AccidentsPer100k")
+    base = [c for c in CITY_DAY_COLUMNS if c not in LAG_COLUMNS]
+    return df.select(*base, *demo_cols), demo_cols
+
+
+def lag_tie_breakers(demo_cols: list[str]) -> list[str]:
     # Rows equal on (City, Date, State) come from repeated weather or
     # demographic rows; their order is settled by those columns.
-    df = panel.add_lag_features(df, tie_breakers=["Temperature", "Precipitation"] + demo_cols)
+    return ["Temperature", "Precipitation"] + demo_cols
+
+
+def city_day_features(incidents: DataFrame, weather: DataFrame, holiday_dates: DataFrame,
+                      demographics: DataFrame | None = None) -> DataFrame:
+    """incidents -> city-day rows with every feature, in the table's column order.
+
+    Steps: aggregate per (City, State, Date) -> left join weather -> holiday
+    flag -> calendar parts -> rain flag -> demographics (optional) -> lag and
+    moving average within each City, ordered by Date then State.
+    """
+    df, demo_cols = city_day_base(incidents, weather, holiday_dates, demographics)
+    df = panel.add_lag_features(df, tie_breakers=lag_tie_breakers(demo_cols))
     base = [c for c in CITY_DAY_COLUMNS if c not in LAG_COLUMNS]
     return df.select(*base, *demo_cols, *LAG_COLUMNS)
 

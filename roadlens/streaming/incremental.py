@@ -2,21 +2,22 @@
 
 Each micro-batch of arriving reports is cleaned and appended to an incident
 store (one folder per batch, so a replayed batch overwrites itself).  Only
-the places the batch touches are recomputed: their rows, including the lag
-and moving-average values of later days, are rebuilt from every stored
-incident of those places, and a new snapshot of the table is committed as one
-complete folder.  Readers see the last committed snapshot; a stop mid-batch
+the city-days the batch touches and the later days of the same places are
+recomputed: for each touched place, rows from its first touched day onward
+are rebuilt from the stored incidents of those days, with the place's seven
+preceding stored rows as context for the lag and moving-average values, and
+a new snapshot of the table is committed as one complete folder.  Readers see the last committed snapshot; a stop mid-batch
 leaves the previous snapshot in force and the stream resumes from its
 checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators import clean
-from roadlens.plans.city_day import city_day_features
+from roadlens.operators import clean, panel
+from roadlens.plans.city_day import LAG_COLUMNS, city_day_base, city_day_features, lag_tie_breakers
 from roadlens.sources.snapshots import SnapshotTable
 from roadlens.streaming.incidents import read_arrivals
 
@@ -33,19 +34,38 @@ def maintain_city_day(spark: SparkSession, landing: str, out: str, stations: Dat
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean.load_accidents(batch, stations, first_year, last_year)
         cleaned.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        incidents = (spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        touched = spark.read.parquet(f"{store}/batch_id={batch_id}").select("City").distinct()
+        stored = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        touched = (spark.read.parquet(f"{store}/batch_id={batch_id}").groupBy("City")
+                   .agg(F.min("Date").alias("_from")))
         if touched.isEmpty():
             return
-        rebuilt = city_day_features(incidents.join(touched, "City", "left_semi"), weather, holiday_dates,
-                                    demographics)
         previous = None
         for v in reversed(table.versions()):
             if v < batch_id:
                 previous = table.read(v)
                 break
-        snapshot = rebuilt if previous is None else \
-            previous.join(touched, "City", "left_anti").unionByName(rebuilt)
+        recent = stored.join(touched, "City").where(F.col("Date") >= F.col("_from")).drop("_from")
+        rebuilt, demo_cols = city_day_base(recent, weather, holiday_dates, demographics)
+        ties = lag_tie_breakers(demo_cols)
+        if previous is not None:
+            # The seven stored rows just before each place's first touched day.
+            before = (previous.join(touched, "City").where(F.col("Date") < F.col("_from"))
+                      .select(*rebuilt.columns))
+            last_first = Window.partitionBy("City").orderBy(
+                *[F.col(c).desc_nulls_last() for c in ["Date", "State"] + ties])
+            context = (before.withColumn("_r", F.row_number().over(last_first)).where(F.col("_r") <= 7)
+                       .drop("_r").withColumn("_context", F.lit(True)))
+            frame = rebuilt.withColumn("_context", F.lit(False)).unionByName(context)
+        else:
+            frame = rebuilt.withColumn("_context", F.lit(False))
+        lagged = panel.add_lag_features(frame, tie_breakers=ties).where(~F.col("_context")).drop("_context")
+        lagged = lagged.select(*rebuilt.columns, *LAG_COLUMNS)
+        if previous is None:
+            snapshot = lagged
+        else:
+            kept = (previous.join(touched, "City", "left")
+                    .where(F.col("_from").isNull() | (F.col("Date") < F.col("_from"))).drop("_from"))
+            snapshot = kept.select(*lagged.columns).unionByName(lagged)
         table.commit(snapshot, batch_id)
 
     query = (arrivals.writeStream.foreachBatch(apply_batch)
