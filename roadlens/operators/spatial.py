@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-# Cell sizes in degrees, finest first; the last covers the globe in one block.
-GRID_LEVELS = [0.5, 2.0, 8.0, 32.0, 180.0]
+# Cell sizes in degrees, finest first; each divides 360, so no cell at the date line is narrower.
+# The last covers the globe in one block.
+GRID_LEVELS = [0.5, 2.0, 8.0, 36.0, 180.0]
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius: float = EARTH_RADIUS_KM) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructType)
 
 from roadlens.operators import clean, enrich, panel
-from roadlens.session import is_complete, work_path
+from roadlens.session import is_complete, input_path
 from roadlens.sources import saved, tables
 
 # Analysis years: a range for the cleaned incidents, a set for the saved subset.
@@ -111,7 +111,7 @@ def accidents_subset(spark: SparkSession, folder: str, refresh: bool = False) ->
     """Incidents of the years 2016 and 2021 in station places, saved once as a
     Parquet table and reused while complete.  Fails, writing nothing, when no
     row qualifies."""
-    path = work_path(spark, "accidents_subset", folder, SUBSET_YEARS)
+    path = input_path(spark, "accidents_subset", folder, SUBSET_YEARS)
     build = lambda: clean.accidents_subset(tables.accidents(spark, folder), tables.stations(spark, folder),
                                            SUBSET_YEARS)
     return saved.reuse_or_build(spark, path, build, refresh=refresh, require_rows=True)
@@ -130,7 +130,7 @@ def city_day_job(spark: SparkSession, folder: str, refresh_subset: bool = False)
 
 
 def city_day_path(spark: SparkSession, folder: str) -> str:
-    return work_path(spark, "city_day", folder, SUBSET_YEARS)
+    return input_path(spark, "city_day", folder, SUBSET_YEARS)
 
 
 def city_day_table(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:

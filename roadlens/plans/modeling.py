@@ -9,7 +9,7 @@ a count forecast serve as model-free baselines for the metric jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.calendar import SEASON_NAMES
@@ -17,7 +17,7 @@ from roadlens.operators import features as feat
 from roadlens.operators import metrics, models, sampling
 from roadlens.plans import city_day
 from roadlens.plans.city_day import CITY_DAY_JOB_SQL
-from roadlens.session import is_complete, work_path
+from roadlens.session import is_complete, input_path
 from roadlens.sources import saved
 
 SPLIT_COLUMNS = ["City", "State", "Date", "Temperature", "Precipitation", "HighSeverityFlag", "AccidentCount",
@@ -29,7 +29,7 @@ SEED = 42
 def split_table(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
     """Every city-day column plus ``split``, written once per input as Parquet
     and reused: model fitting passes over it many times."""
-    path = work_path(spark, "city_day_split", folder, TRAIN_FRACTION)
+    path = input_path(spark, "city_day_split", folder, TRAIN_FRACTION)
     build = lambda: sampling.time_split(city_day.city_day_table(spark, folder), TRAIN_FRACTION)
     return saved.reuse_or_build(spark, path, build, refresh=refresh)
 
@@ -181,7 +181,7 @@ def trained(spark: SparkSession, folder: str, name: str, refresh: bool = False)
     are identical to a fresh fit with the same seed).  ``refresh`` retrains.
     """
     params = (models.FOREST_TREES, models.FOREST_DEPTH, models.FOREST_SEED, TRAIN_FRACTION)
-    path = work_path(spark, "model_store", folder, *params) + f"/{name}"
+    path = input_path(spark, "model_store", folder, *params) + f"/{name}"
     if not refresh and is_complete(spark, f"{path}/_complete"):
         return models.load(path)
     train, _, prep = _prep(spark, folder)
@@ -231,7 +231,7 @@ def _stored_scores(spark: SparkSession, folder: str, fitted: models.Fitted, test
     """Score the test split once and keep the scores as a table: metrics and
     comparisons make several passes, and each pass would otherwise ship and
     run the whole model again."""
-    path = work_path(spark, "test_scores", folder) + f"/{fitted.name}/{tag}"
+    path = input_path(spark, "test_scores", folder) + f"/{fitted.name}/{tag}"
     saved.write_parquet(_scores(fitted, test, label), path)
     return spark.read.parquet(path)
 
@@ -246,7 +246,7 @@ def _save_and_check(spark: SparkSession, folder: str, fitted: models.Fitted, tes
     Both models score the same rows in one pass: the in-memory model's score
     is kept as a column, the reloaded model scores those rows, and any row
     where the two differ fails the check."""
-    path = work_path(spark, "persisted_models", folder) + f"/{fitted.name}"
+    path = input_path(spark, "persisted_models", folder) + f"/{fitted.name}"
     models.save(fitted, path)
     reloaded = models.load(path)
     first = fitted.score(test)
@@ -258,31 +258,46 @@ def _save_and_check(spark: SparkSession, folder: str, fitted: models.Fitted, tes
 
 
 def persist_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the four models with their preprocessing, reload each and check
+    """Fit and save the four models with their preprocessing, reload each and check
     that the reloaded copy scores the test split identically."""
     _, test = _train_test(spark, folder)
-    rows = [_save_and_check(spark, folder, trained(spark, folder, name), test) for name in _FITTERS]
+    rows = [_save_and_check(spark, folder, trained(spark, folder, name, refresh=True), test) for name in _FITTERS]
     return spark.createDataFrame(rows, "model string, test_rows long, same_after_reload boolean")
 
 
+def _importances(fitted: models.Fitted, k: int = 20) -> Column:
+    """The ``k`` most important features of a forest; null for other models."""
+    kind = "array<struct<feature: string, importance: double>>"
+    if not fitted.name.startswith("rf_"):
+        return F.lit(None).cast(kind)
+    return F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(float(v)).alias("importance"))
+                     for name, v in models.feature_importances(fitted, k)]).cast(kind)
+
+
 def _classifier_summary(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> DataFrame:
     scored = _stored_scores(spark, folder, fitted, test, feat.CLASS_LABEL)
     auc = metrics.roc_auc(scored, feat.CLASS_LABEL, "probability").select("auc").scalar()
     ap = metrics.average_precision(scored, feat.CLASS_LABEL, "probability").select("average_precision").scalar()
     tuned = metrics.threshold_table(scored, feat.CLASS_LABEL, "probability").where("best")
     best_t = tuned.select("threshold").scalar()
-    report = metrics.classification_report(metrics.predict_at(scored, "probability", best_t), feat.CLASS_LABEL)
+    predicted = metrics.predict_at(scored, "probability", best_t)
+    report = metrics.classification_report(predicted, feat.CLASS_LABEL)
+    whole = lambda table: table.agg(F.collect_list(F.struct("*"))).scalar()
+    confusion = metrics.confusion_matrix(predicted, feat.CLASS_LABEL)
     acc = report.where(F.col("label") == "accuracy").select("f1").scalar()
     macro = report.where(F.col("label") == "macro avg").select("f1").scalar()
     row = tuned.select(F.lit(fitted.name).alias("model"), auc.alias("roc_auc"), ap.alias("average_precision"),
-                       F.col("threshold").alias("best_threshold"), macro.alias("macro_f1"), acc.alias("accuracy"))
+                       F.col("threshold").alias("best_threshold"), macro.alias("macro_f1"), acc.alias("accuracy"),
+                       whole(report).alias("report"), whole(confusion).alias("confusion"),
+                       _importances(fitted).alias("importances"))
     return row
 
 
 def severity_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the logistic and forest classifiers, tune each threshold on the test
     split, save both models and report ROC-AUC, average precision, threshold,
-    macro-F1 and accuracy per model."""
+    macro-F1, accuracy, the full classification report, the confusion matrix
+    and the forest's importances per model."""
     _, test = _train_test(spark, folder)
     out = None
     for name in ("logistic_regression", "rf_classifier"):

@@ -76,12 +76,19 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Where jobs keep saved tables: the checkpoint folder when the cluster names
-    one, else the session's warehouse folder (the home of managed tables)."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
+    """Where jobs keep saved tables: the folder named by ``spark.checkpoint.dir``.
+
+    Spark gives each session a subfolder of its own for checkpoints; saved
+    tables and streaming progress lie beside it, so that later sessions find
+    them.  Only a local session may do without the setting and uses its
+    warehouse folder.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and (own := spark.sparkContext.getCheckpointDir()):
+        found = own.rstrip("/").rpartition("/")[0]
+    if not found and spark.sparkContext.master.startswith("local["):
         found = spark.conf.get("spark.sql.warehouse.dir")
-    return found.rstrip("/")
+    return found.rstrip("/") if found else checkpoint_dir(spark)
 
 
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
@@ -96,6 +103,25 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     return f"{root}/roadlens/{job}/{digest}"
 
 
+def input_stamp(spark: SparkSession, folder: str) -> str:
+    """Names, sizes and modification times of all files under ``folder``, as a hash.
+
+    A table saved under a name with this stamp is never served for other input.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def input_path(spark: SparkSession, job: str, folder: str, *parts: str) -> str:
+    """A folder for what ``job`` saves from the present content of ``folder``."""
+    return work_path(spark, job, folder, input_stamp(spark, folder), *parts)
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:")
 

@@ -27,3 +27,10 @@ def test_nearest_station_matches_brute_force(spark, scratch):
         d, code = min((_haversine(la, lo, s[1], s[2]), s[0]) for s in stations)
         expected.append((pid, code, round(d, 6)))
     assert got == sorted(expected)
+
+
+def test_nearest_station_looks_across_the_date_line(spark, scratch):
+    st = spark.createDataFrame([("KWEST", 0.0, 165.0), ("KEAST", 0.0, -160.0)],
+                               "Station string, Latitude double, Longitude double")
+    pts = spark.createDataFrame([("p", 0.0, -179.0)], "ID string, Start_Lat double, Start_Lng double")
+    assert [r.Station for r in spatial.nearest_station(pts, st, scratch).collect()] == ["KWEST"]
