@@ -157,8 +157,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                    .mapInArrow(_describe, "doc_id long, content long, lines array<long>, "
                                           "prints array<struct<print: long, line: int>>"))
     prints = lines.select(*KEY, F.inline("prints"))
-    first = (prints.groupBy("print").agg(F.min(F.struct(*KEY, "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("print", "first"))
+    # Stored, so that the join with it can split a print that very many places share.
+    first = stored(prints.groupBy("print")
+                   .agg(F.min(F.struct(*KEY, "line")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("print", "first"))
     matches = (prints.join(first, "print").where(F.struct(*KEY, "line") != F.col("first"))
                .groupBy(*KEY, F.col("first.doc_id").alias("from_id"), F.col("first.content").alias("from_content"))
                .agg(F.collect_set(F.struct("line", F.col("first.line").alias("from"))).alias("places")))
