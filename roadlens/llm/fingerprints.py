@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 SAMPLES = 32
 TABLE_SIZE = 1 << 14    # gamma-distributed numbers to draw from
 
@@ -56,7 +58,8 @@ def fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
     terms = (texts.select(*key, F.explode(words).alias("word"))
              .groupBy(*key, F.xxhash64("word").alias("term"))
              .agg(F.log(F.count("*")).alias("log_weight")))
-    table = _gamma_table(texts.sparkSession)
+    # Stored, or the plan would hold the table's numbers, and the driver every version of the plan.
+    table = stored(_gamma_table(texts.sparkSession))
     gamma, log_gamma = table.select("gamma").scalar(), table.select("log_gamma").scalar()
     least = [F.min(_sample(k, gamma, log_gamma)).alias(f"s{k}") for k in range(SAMPLES)]
     marks = [(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int")
