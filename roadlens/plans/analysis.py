@@ -13,7 +13,7 @@ from roadlens.functions.calendar import SEASON_NAMES, day_of_week, season_order
 from roadlens.functions.parsing import minutes_between, parse_timestamp
 from roadlens.operators import clean, ordering, profile
 from roadlens.plans import city_day
-from roadlens.plans.city_day import CITY_DAY_JOB_SQL, LOAD_ACCIDENTS_SQL, _parse_ts_sql
+from roadlens.plans.city_day import CITY_DAY_JOB_SQL, LOAD_ACCIDENTS_SQL, LOAD_WEATHER_SQL, _parse_ts_sql
 from roadlens.sources import tables
 
 # The five main city-day measures charted as histograms, and the measures
@@ -116,6 +116,24 @@ def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("share", F.col("incidents") / total)
 
 
+def severity_by_hour_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of high-severity incidents by hour of start, on rainy and on dry days.
+
+    A day is rainy when any of its place's readings has rain; days without
+    readings count as dry.
+    """
+    # Counted per place, day and hour before the join, which then never meets single incidents.
+    counts = (city_day.load_accidents(spark, folder)
+              .groupBy("City", "State", "Date", F.hour("Start_Time").alias("Hour"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("Severity") >= 3).alias("high")))
+    rainy = (city_day.load_weather(spark, folder).where("Precipitation > 0").select("City", "State", "Date").distinct()
+             .withColumn("rain", F.lit(1)))
+    return (counts.join(rainy, ["City", "State", "Date"], "left")
+            .groupBy("Hour", F.coalesce("rain", F.lit(0)).alias("is_rainy"))
+            .agg(F.sum("n").alias("incidents"), F.sum("high").alias("high_severity"))
+            .withColumn("high_share", F.col("high_severity") / F.col("incidents")))
+
+
 def _durations(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes from start to end of each cleaned incident with a usable end time."""
     acc = tables.accidents(spark, folder)
@@ -293,6 +311,16 @@ SELECT isodow(Date) - 1 AS DayOfWeek, hour(Start_Time) AS Hour, count(*) AS inci
        count(*) / sum(count(*)) OVER () AS share
 FROM inc GROUP BY ALL""")
 
+SEVERITY_BY_HOUR_WEATHER_SQL = f"""
+WITH inc AS ({LOAD_ACCIDENTS_SQL}), w AS ({LOAD_WEATHER_SQL}),
+i AS (SELECT hour(Start_Time) AS Hour, Severity,
+             CASE WHEN (City, State, Date) IN (SELECT (City, State, Date) FROM w WHERE Precipitation > 0
+                                               AND City IS NOT NULL AND State IS NOT NULL)
+                  THEN 1 ELSE 0 END AS is_rainy FROM inc)
+SELECT Hour, is_rainy, count(*) AS incidents, count(*) FILTER (Severity >= 3) AS high_severity,
+       count(*) FILTER (Severity >= 3) / count(*) AS high_share
+FROM i GROUP BY Hour, is_rainy"""
+
 INCIDENT_DURATION_STATS_SQL = f"""
 WITH a AS (SELECT {_parse_ts_sql('Start_Time')} AS st, {_parse_ts_sql('End_Time')} AS et, City, State, Severity
            FROM accidents),

@@ -18,7 +18,7 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
 
 from roadlens.operators import clean, enrich, panel
 from roadlens.session import is_complete, input_path
-from roadlens.sources import saved, tables
+from roadlens.sources import files, saved, tables
 
 # Analysis years: a range for the cleaned incidents, a set for the saved subset.
 FIRST_YEAR, LAST_YEAR = 2016, 2021
@@ -129,6 +129,24 @@ def city_day_job(spark: SparkSession, folder: str, refresh_subset: bool = False)
     return saved.read_csv(spark, path, CITY_DAY_SCHEMA)
 
 
+def city_day_from_csv(spark: SparkSession, incidents: str, weather_folder: str, holidays: str,
+                      stations: DataFrame, out: str) -> DataFrame:
+    """``city_day_job`` for raw CSV files: incidents, a folder with a weather file per station, and holidays.
+
+    The incidents of the study years are saved under ``out`` first, so the wide
+    CSV is parsed once; the table is written there as CSV and returned as read
+    back.  Fails, writing nothing, when no incident qualifies.
+    """
+    subset = saved.reuse_or_build(
+        spark, f"{out}/incidents",
+        lambda: clean.accidents_subset(files.read_incidents_csv(spark, incidents), stations, SUBSET_YEARS),
+        refresh=True, require_rows=True)
+    weather = enrich.load_weather(files.read_weather_dir(spark, weather_folder), stations)
+    holiday_dates = enrich.distinct_holidays(files.read_holidays_csv(spark, holidays))
+    saved.write_csv(city_day_features(subset, weather, holiday_dates), f"{out}/city_day")
+    return saved.read_csv(spark, f"{out}/city_day", CITY_DAY_SCHEMA)
+
+
 def city_day_path(spark: SparkSession, folder: str) -> str:
     return input_path(spark, "city_day", folder, SUBSET_YEARS)
 

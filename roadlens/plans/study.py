@@ -123,6 +123,20 @@ def rain_lag_effect(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.col("HighSeverityFlag").cast("double")).alias("high_share"))
 
 
+def rain_lag_effect_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean incident count on dry city-days after a rainy day against those after a dry day.
+
+    The day before is the calendar day, with or without incidents.  City-days
+    whose day before has no known precipitation are left out.
+    """
+    dry = city_day.city_day_table(spark, folder).where("is_rainy = 0")
+    before = (enrich.load_weather(tables.weather_daily(spark, folder), tables.stations(spark, folder))
+              .where("Precipitation is not null").groupBy("City", "State", F.date_add("Date", 1).alias("Date"))
+              .agg(F.max((F.col("Precipitation") > 0).cast("int")).alias("rained_yesterday")))
+    return hypothesis.welch_ttest(dry.join(before, ["City", "State", "Date"]), "AccidentCount", "rained_yesterday",
+                                  ALPHA)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  p-values need the incomplete beta function, which
 # DuckDB lacks, so only tests whose whole row is arithmetic get a statement.
@@ -146,6 +160,17 @@ SELECT cd.is_rainy, coalesce(wet.rained_yesterday, 0) AS rained_yesterday, count
 FROM cd LEFT JOIN wet ON wet.City = cd.City AND wet.State = cd.State AND CAST(wet.Date AS DATE) = cd.Date
 GROUP BY 1, 2"""
 
+# Cohort sizes and means of rain_lag_effect_tests.
+RAIN_LAG_COHORTS_SQL = f"""
+WITH cd AS ({CITY_DAY_JOB_SQL}), w AS ({LOAD_WEATHER_SQL}),
+d AS (SELECT AccidentCount AS n, (SELECT max(CASE WHEN w.Precipitation > 0 THEN 1 ELSE 0 END) FROM w
+                                  WHERE w.City = cd.City AND w.State = cd.State AND w.Date + 1 = cd.Date
+                                    AND w.Precipitation IS NOT NULL) AS wet
+      FROM cd WHERE is_rainy = 0)
+SELECT count(*) FILTER (wet = 1) AS n1, count(*) FILTER (wet = 0) AS n0,
+       avg(n) FILTER (wet = 1) AS mean1, avg(n) FILTER (wet = 0) AS mean0
+FROM d"""
+
 HOLIDAY_EFFECT_SUMMARY_SQL = f"""
 WITH a AS ({HOLIDAY_ADJACENCY_SQL.replace('SELECT City, State, Date, Is_Holiday,', 'SELECT cd.*,')})
 SELECT CASE WHEN Is_Holiday = 1 THEN 'holiday' WHEN pre_holiday = 1 THEN 'pre_holiday'

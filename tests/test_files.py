@@ -33,6 +33,22 @@ def test_weather_folder_station_from_file_name(spark, sf0001, scratch):
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
 
 
+def test_weather_files_with_different_columns(spark, scratch):
+    # Made-up station files: other order, missing and extra columns, a header only, nothing at all.
+    written = {"KAAA": "date,actual_mean_temp,snow\n2016-1-1,50,0.5\n2016-1-2,51,\n",
+               "KBBB": "actual_mean_temp,date\n60,2016-1-1\n",
+               "KCCC": "date,actual_mean_temp,snow\n2016-1-1,70,0.0\n",
+               "KDDD": "date,actual_mean_temp,note\n", "KEEE": ""}
+    os.makedirs(f"{scratch}/station files")
+    for station, text in written.items():
+        with open(f"{scratch}/station files/{station}.csv", "w") as file:
+            file.write(text)
+    back = files.read_weather_dir(spark, f"{scratch}/station files")
+    assert sorted(tuple(r) for r in back.select("station", "date", "actual_mean_temp", F.coalesce("snow", F.lit(-1.0)))
+                  .collect()) == [("KAAA", "2016-1-1", 50, 0.5), ("KAAA", "2016-1-2", 51, -1.0),
+                                  ("KBBB", "2016-1-1", 60, -1.0), ("KCCC", "2016-1-1", 70, 0.0)]
+
+
 def test_pages_folder_round_trip(spark, sf0001, scratch):
     pages = tables.weather_pages(spark, sf0001).orderBy("station", "date").collect()[:20]
     written = {}
