@@ -46,18 +46,18 @@ def _cell_of(lat: Column, lng: Column, size: float):
 
 
 def station_cells(stations: DataFrame, size: float, code: str = "Station", lat: str = "Latitude",
-                  lng: str = "Longitude") -> DataFrame:
-    """Per grid cell, the stations of its 3x3 block as an array of structs."""
+                  lng: str = "Longitude", same: tuple[str, ...] = ()) -> DataFrame:
+    """Per grid cell (and values of ``same``), the stations of its 3x3 block as an array of structs."""
     n_lat, n_lng = _cells(size)
     i, j = _cell_of(F.col(lat), F.col(lng), size)
     s = stations.select(F.struct(F.col(lat).alias("lat"), F.col(lng).alias("lng"),
-                                 F.col(code).alias("code")).alias("st"), i.alias("i"), j.alias("j"))
+                                 F.col(code).alias("code")).alias("st"), i.alias("i"), j.alias("j"), *same)
     offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    s = s.select("st", F.explode(offsets).alias("o"), "i", "j")
-    s = s.select("st", (F.col("i") + F.col("o.di")).alias("ci"),
-                 F.pmod(F.col("j") + F.col("o.dj"), F.lit(n_lng)).alias("cj"))
-    s = s.where((F.col("ci") >= 0) & (F.col("ci") < n_lat)).distinct()
-    return s.groupBy("ci", "cj").agg(F.collect_list("st").alias("cands"))
+    s = s.select("st", F.explode(offsets).alias("o"), "i", "j", *same)
+    s = s.select("st", (F.col("i") + F.col("o.di")).alias("_ci"),
+                 F.pmod(F.col("j") + F.col("o.dj"), F.lit(n_lng)).alias("_cj"), *same)
+    s = s.where((F.col("_ci") >= 0) & (F.col("_ci") < n_lat)).distinct()
+    return s.groupBy("_ci", "_cj", *same).agg(F.collect_list("st").alias("cands"))
 
 
 def _meridian_gap_km(lat: Column, dlng_deg: Column) -> Column:
@@ -87,9 +87,10 @@ def _covered_km(lat: Column, lng: Column, size: float) -> Column:
 
 
 def nearest_station(points: DataFrame, stations: DataFrame, work: str, lat: str = "Start_Lat",
-                    lng: str = "Start_Lng", levels=GRID_LEVELS) -> DataFrame:
+                    lng: str = "Start_Lng", levels=GRID_LEVELS, same: tuple[str, ...] = ()) -> DataFrame:
     """``points`` plus Station and distance_km of the nearest station (ties to
-    the smallest code).  Points must have valid coordinates.
+    the smallest code).  Points must have valid coordinates.  Only stations with
+    the point's values in the columns ``same`` count; without one, both are null.
 
     Each level's result is written under ``work`` once, so the points are
     scanned a single time and only unresolved ones go on to coarser levels.
@@ -100,10 +101,10 @@ def nearest_station(points: DataFrame, stations: DataFrame, work: str, lat: str
     parts = []
     for n, size in enumerate(levels):
         last = n == len(levels) - 1
-        cells = station_cells(stations, size)
+        cells = station_cells(stations, size, same=same)
         i, j = _cell_of(F.col(lat), F.col(lng), size)
         located = pending.withColumn("_ci", i).withColumn("_cj", j)
-        joined = located.join(cells, (located["_ci"] == cells["ci"]) & (located["_cj"] == cells["cj"]), "left")
+        joined = located.join(cells, ["_ci", "_cj", *same], "left")
         best = F.array_min(F.transform(F.col("cands"), lambda s: F.struct(
             haversine_km(F.col(lat), F.col(lng), s["lat"], s["lng"]).alias("d"), s["code"].alias("code"))))
         cover = _covered_km(F.col(lat), F.col(lng), size)

@@ -306,6 +306,45 @@ def severity_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _values(table: DataFrame, section: str, item: Column, measures: list[str]) -> DataFrame:
+    """One row for each of ``measures`` of each row of ``table``."""
+    wide = table.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                        *[F.col(m).cast("double").alias(m) for m in measures])
+    return wide.unpivot(["section", "item"], measures, "measure", "value")
+
+
+def _classifier_values(spark: SparkSession, folder: str, fitted: models.Fitted, test: DataFrame) -> DataFrame:
+    label = feat.CLASS_LABEL
+    scored = _stored_scores(spark, folder, fitted, test, label, tag="report")
+    best = metrics.threshold_table(scored, label, "probability").where("best")
+    scores = best.select("threshold", "macro_f1",
+                         metrics.roc_auc(scored, label, "probability").select("auc").scalar().alias("roc_auc"),
+                         metrics.average_precision(scored, label, "probability").scalar().alias("average_precision"))
+    predicted = metrics.predict_at(scored, "probability", best.select("threshold").scalar())
+    confusion = (metrics.confusion_matrix(predicted, label).groupBy("actual")
+                 .agg(*[F.sum(F.when(F.col("predicted") == p, F.col("count"))).alias(f"predicted_{p}") for p in (0, 1)]))
+    out = (_values(scores, "score", F.lit("all"), ["roc_auc", "average_precision", "threshold", "macro_f1"])
+           .unionByName(_values(confusion, "confusion", F.col("actual"), ["predicted_0", "predicted_1"]))
+           .unionByName(_values(metrics.classification_report(predicted, label), "report", F.col("label"),
+                                ["precision", "recall", "f1", "support"])))
+    if fitted.name == "rf_classifier":
+        pairs = spark.createDataFrame(models.feature_importances(fitted, k=None), "feature string, importance double")
+        out = out.unionByName(_values(pairs, "importance", F.col("feature"), ["importance"]))
+    return out.select(F.lit(fitted.name).alias("model"), "*")
+
+
+def severity_models_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit both severity classifiers afresh and report each on the test split, one value per row.
+
+    Sections: ranking scores with the tuned threshold, the confusion matrix and
+    the per-class report at that threshold, and the forest's importances.
+    """
+    _, test = _train_test(spark, folder)
+    linear, forest = (_classifier_values(spark, folder, trained(spark, folder, name, refresh=True), test)
+                      for name in ("logistic_regression", "rf_classifier"))
+    return linear.unionByName(forest)
+
+
 def count_regressor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fit least squares and the forest for daily counts, save both and report
     MAE, MSE, RMSE and R^2 on the test split."""

@@ -5,6 +5,7 @@
 * Does rain amount move with incident counts?        (Spearman rho)
 * Does temperature?                                  (Pearson r)
 * Do weekdays, weekends and holidays differ?         (one-way ANOVA)
+* How many times more incidents does bad weather bring?  (rate ratio within place and month)
 
 All tests use every row (no sampling) and report NULL statistics instead of
 failing when a cohort is empty or a column is constant.
@@ -12,16 +13,20 @@ failing when a cohort is empty or a column is constant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import enrich, hypothesis, sampling
 from roadlens.plans import city_day
-from roadlens.plans.city_day import CITY_DAY_JOB_SQL, DISTINCT_HOLIDAYS_SQL, LOAD_WEATHER_SQL
+from roadlens.plans.city_day import (CITY_DAY_JOB_SQL, DISTINCT_HOLIDAYS_SQL, LOAD_ACCIDENTS_SQL,
+                                     LOAD_WEATHER_SQL)
+from roadlens.plans.weather import WEATHER_FLAGS_SQL
 from roadlens.sources import tables
 
 ALPHA = 0.05
 COHORT_SAMPLE_SIZE = 5000
+# Weather conditions and the flags that mark their days.
+CONDITIONS = {"rainy": "is_rainy", "snowy": "is_snowy", "low_visibility": "low_visibility", "foggy": "is_foggy"}
 
 
 def welch_ttest_rain(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,6 +142,37 @@ def rain_lag_effect_tests(spark: SparkSession, folder: str) -> DataFrame:
                                   ALPHA)
 
 
+def weather_relative_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times more incidents a day brings with rain, snow, low visibility or fog than without.
+
+    Days are compared within the same place and month, so that neither busy
+    places nor seasons count as weather (a Mantel-Haenszel rate ratio).  Every
+    day with weather readings counts, also without incidents.
+    """
+    place_day = ["City", "State", "Date"]
+    years = F.year("Date").between(city_day.FIRST_YEAR, city_day.LAST_YEAR)
+    flags = enrich.weather_flags(tables.weather_daily(spark, folder), tables.stations(spark, folder))
+    days = (flags.where(F.col("State").isNotNull() & years).groupBy(*place_day)
+            .agg(*[F.max(flag).alias(name) for name, flag in CONDITIONS.items()]))
+    incidents = city_day.load_accidents(spark, folder).groupBy(*place_day).agg(F.count("*").alias("incidents"))
+    months = (days.join(incidents, place_day, "left").na.fill(0, ["incidents"])
+              .groupBy("City", "State", F.trunc("Date", "month"))
+              .agg(F.count("*").alias("days"), F.sum("incidents").alias("incidents"),
+                   *[F.sum(name).alias(f"{name}_days") for name in CONDITIONS],
+                   *[F.sum(F.col(name) * F.col("incidents")).alias(f"{name}_incidents") for name in CONDITIONS]))
+    return months.agg(F.array(*[_relative_risk(name) for name in CONDITIONS]).alias("rows")).select(F.inline("rows"))
+
+
+def _relative_risk(condition: str) -> Column:
+    days, incidents = F.col(f"{condition}_days"), F.col(f"{condition}_incidents")
+    other_days, other_incidents = F.col("days") - days, F.col("incidents") - incidents
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    ratio = F.try_divide(F.sum(incidents * other_days / F.col("days")), F.sum(other_incidents * days / F.col("days")))
+    return F.struct(F.lit(condition).alias("condition"), total(days).alias("days_with"),
+                    total(other_days).alias("days_without"), total(incidents).alias("incidents_with"),
+                    total(other_incidents).alias("incidents_without"), ratio.alias("risk_ratio"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  p-values need the incomplete beta function, which
 # DuckDB lacks, so only tests whose whole row is arithmetic get a statement.
@@ -178,3 +214,18 @@ SELECT CASE WHEN Is_Holiday = 1 THEN 'holiday' WHEN pre_holiday = 1 THEN 'pre_ho
        count(*) AS rows, avg(AccidentCount) AS mean_count, avg(AverageSeverity) AS mean_severity,
        avg(HighSeverityFlag) AS high_share
 FROM a GROUP BY 1"""
+
+WEATHER_RELATIVE_RISK_SQL = f"""
+WITH f AS ({WEATHER_FLAGS_SQL}), a AS ({LOAD_ACCIDENTS_SQL}),
+d AS (SELECT City, State, Date, max(is_rainy) AS rainy, max(is_snowy) AS snowy, max(low_visibility) AS low_visibility,
+             max(is_foggy) AS foggy FROM f
+      WHERE State IS NOT NULL AND year(Date) BETWEEN 2016 AND 2021 GROUP BY ALL),
+i AS (SELECT City, State, Date, count(*) AS incidents FROM a GROUP BY ALL),
+l AS (UNPIVOT (SELECT d.*, coalesce(incidents, 0) AS incidents FROM d LEFT JOIN i USING (City, State, Date))
+      ON rainy, snowy, low_visibility, foggy INTO NAME condition VALUE has),
+g AS (SELECT condition, sum(has) AS n1, sum(1 - has) AS n0, sum(has * incidents) AS a, sum((1 - has) * incidents) AS b
+      FROM l GROUP BY condition, City, State, year(Date), month(Date))
+SELECT condition, CAST(sum(n1) AS BIGINT) AS days_with, CAST(sum(n0) AS BIGINT) AS days_without,
+       CAST(sum(a) AS BIGINT) AS incidents_with, CAST(sum(b) AS BIGINT) AS incidents_without,
+       sum(a * n0 / (n1 + n0)) / nullif(sum(b * n1 / (n1 + n0)), 0) AS risk_ratio
+FROM g GROUP BY condition"""
