@@ -1,11 +1,12 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
-
-Every tree of the forest is a sorted list of labels, strings of MinHash bytes.
-Similar texts share long prefixes and so stand side by side.  The prefix that
-neighbours must share is shortened until the forest would find a pair at the
-threshold with the wanted probability, and every found pair is then checked on
-its full sets of five-word shingles.  Work grows with the number of texts and
-not with the square of a group of copies: each text meets one neighbour a tree.
+"""Near-duplicate documents by MinHash classes and exact comparison.
+
+Every text has TREES labels, each a few MinHash bytes.  The labels are as long
+as they can be while a pair at the threshold still shares one with the wanted
+probability.  Texts that labels join, directly or through others, form a
+family, and within a family all texts are compared with each other on their
+full sets of five-word shingles.  Large families are compared in blocks.  A block
+returns counts and only as many links as join its texts, so that the rows
+written don't grow with the number of similar pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -27,6 +28,8 @@ SIMILAR = 0.8               # Jaccard similarity from which texts are near dupli
 TREES = 16
 LONGEST = 8                 # MinHash bytes in a label
 RECALL = 0.9995             # chance to find a pair that is just similar enough
+PART_TEXTS = 500            # a block compares two parts of a family of about this many texts,
+PART_SHINGLES = 500_000     # or fewer if they are long
 _DRAWN = np.random.default_rng(16).integers(1, 2**63, TREES * LONGEST, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -38,100 +41,118 @@ def shortest_prefix(similar: float = SIMILAR, recall: float = RECALL) -> int:
     return prefix
 
 
-def content_id(text: Column) -> Column:
-    """A number that texts share when their sets of shingles are equal; empty and null texts share one."""
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's ``content``, the same for equal sets of shingles, and its labels.
 
-    @F.arrow_udf("long")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = []
-        for chunk in chunks(texts):
-            hashes, runs = shingle_hashes(chunk)
-            found += [int.from_bytes(hashlib.blake2b(np.unique(part).tobytes(), digest_size=8).digest(),
-                                     "little", signed=True)
-                      for part in np.split(hashes, np.cumsum(runs)[:-1])]
-        return pa.array(found, pa.int64())
-
-    return ids(text)
-
-
-def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each tree and text: ``tree``, ``label``, ``id``."""
+    Empty and null texts share one content and have no labels.
+    """
+    prefix = shortest_prefix()
+    drawn = _DRAWN.reshape(TREES, LONGEST)[:, :prefix].ravel()
+    places = np.uint64(256) ** np.arange(prefix, dtype=np.uint64)
     for batch in batches:
         done = 0
-        for chunk in chunks(batch.column(1)):
-            ids = batch.column(0).slice(done, len(chunk)).to_numpy(zero_copy_only=False)
-            done += len(chunk)
+        for chunk in chunks(batch.column("text")):
             hashes, runs = shingle_hashes(chunk)
-            if not len(hashes):
-                continue
-            ids, starts = ids[runs > 0], (np.cumsum(runs) - runs)[runs > 0]
-            least = np.stack([np.minimum.reduceat(hashes * drawn, starts) for drawn in _DRAWN], 1)
-            signs = (mixed(least) >> np.uint64(56)).astype(np.uint8).reshape(len(ids) * TREES, LONGEST)
+            contents = [int.from_bytes(hashlib.blake2b(np.unique(part).tobytes(), digest_size=8).digest(),
+                                       "little", signed=True)
+                        for part in np.split(hashes, np.cumsum(runs)[:-1])]
+            labels = np.zeros(0, np.uint64)
+            if len(hashes):
+                starts = (np.cumsum(runs) - runs)[runs > 0]
+                least = np.stack([np.minimum.reduceat(hashes * d, starts) for d in drawn], 1)
+                labels = ((mixed(least) >> np.uint64(56)).reshape(-1, prefix) * places).sum(1, dtype=np.uint64)
+            ends = np.concatenate([[0], np.cumsum(runs > 0)]) * TREES
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.tile(np.arange(TREES, dtype=np.int32), len(ids))),
-                 pa.array([row.tobytes() for row in signs], pa.binary()), pa.array(np.repeat(ids, TREES))],
-                ["tree", "label", "id"])
-
-
-def _neighbours(prefix: int):
-    """Pairs that stand side by side and share a prefix; and each part's first and last row."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            a, b = [], []
-            for tree, label, id_ in zip(*(c.to_pylist() for c in batch.columns)):
-                key = (tree, label[:prefix])
-                if last is None:
-                    yield _edge_row(*key, label, id_)
-                elif last[0] == key and last[2] != id_:
-                    a.append(last[2])
-                    b.append(id_)
-                last = key, label, id_
-            n = len(a)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(n, pa.int32()),
-                 pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], PAIR_COLUMNS)
-        if last:
-            yield _edge_row(*last[0], *last[1:])
-    return pairs
-
-
-PAIR_COLUMNS = ["a", "b", "tree", "prefix", "label"]
-
-
-def _edge_row(tree: int, prefix: bytes, label: bytes, id_: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([id_], pa.int64()), pa.nulls(1, pa.int64()), pa.array([tree], pa.int32()),
-         pa.array([prefix], pa.binary()), pa.array([label], pa.binary())], PAIR_COLUMNS)
-
-
-def candidates(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ids of ``texts`` (``id``, ``text``) that the forest puts together."""
-    labels = stored(texts.select("id", "text").mapInArrow(_labels, "tree int, label binary, id long"))
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(labels.repartitionByRange(parts, "tree", "label", "id")
-                   .sortWithinPartitions("tree", "label", "id")
-                   .mapInArrow(_neighbours(shortest_prefix()),
-                               "a long, b long, tree int, prefix binary, label binary"))
-    # Two rows for each part of the sorted list: neighbours on either side of a cut.
-    edges = sorted((r.tree, r.prefix, r.label, r.a) for r in found.where("b is null").collect())
-    across = [(x[3], y[3]) for x, y in zip(edges, edges[1:]) if x[:2] == y[:2] and x[3] != y[3]]
-    across = texts.sparkSession.createDataFrame(across, "a long, b long")
-    return (found.where("b is not null").select("a", "b").union(across)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def similar_pairs(texts: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """``a``, ``b`` and their ``similarity`` for the pairs of ``texts`` that reach ``similar``."""
-    pairs = stored(candidates(texts))
-    members = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(members, "id", "left_semi").select("id", shingle_set(F.col("text")).alias("s"))
-                  .dropDuplicates(["id"]))
-    common = F.size(F.array_intersect("x.s", "y.s"))
-    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id"))
-            .join(sets.alias("y"), F.col("b") == F.col("y.id"))
-            .select("a", "b", (common / (F.size("x.s") + F.size("y.s") - common)).alias("similarity"))
-            .where(F.col("similarity") >= similar))
+                [batch.column(k).slice(done, len(chunk)) for k in ("doc_id", "text_hash")]
+                + [pa.array(contents, pa.int64()),
+                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(labels.view(np.int64)))],
+                ["doc_id", "text_hash", "content", "labels"])
+            done += len(chunk)
+
+
+def families(contents: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the ``contents`` (``content``, ``labels``) that share labels with others."""
+    labels = stored(contents.select("content", F.posexplode("labels").alias("tree", "label")))
+    shared = stored(labels.groupBy("tree", "label").agg(F.min("content").alias("a"), F.max("content").alias("last"))
+                    .where("a != last").drop("last"))
+    return components(labels.join(shared, ["tree", "label"]).select("a", F.col("content").alias("b")))
+
+
+def _compared(key: tuple, block: pa.Table) -> pa.Table:
+    """Compares part ``i`` of a family with part ``j``, or with itself.
+
+    Rows with ``b`` are links; together they join all texts that similar pairs
+    of the block join.  Rows without ``b`` give a text's number of similar texts.
+    """
+    _, i, j = (k.as_py() for k in key)
+    part, ids = block["part"].to_numpy(), block["id"].to_numpy()
+    sets = block["s"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    ends = np.cumsum(sizes)
+    others = np.flatnonzero(part == j)
+    theirs = np.concatenate([codes[ends[k] - sizes[k]:ends[k]] for k in others] or [codes[:0]])
+    starts = np.cumsum(sizes[others]) - sizes[others]
+    counts, group, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+    marks = np.zeros(len(values), np.int32)
+    for k in np.flatnonzero(part == i) if len(others) else []:
+        own = codes[ends[k] - sizes[k]:ends[k]]
+        marks[own] = 1
+        common = np.add.reduceat(marks[theirs], starts)
+        marks[own] = 0
+        near = others[common / (sizes[k] + sizes[others] - common) >= SIMILAR]
+        near = near[near != k]
+        counts[k] += len(near)
+        if i != j:
+            counts[near] += 1
+        apart = near[group[near] != group[k]]
+        if len(apart):
+            joined, first = np.unique(group[apart], return_index=True)
+            links += [(ids[k], ids[other]) for other in apart[first]]
+            group[np.isin(group, joined)] = group[k]
+    some = counts > 0
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(np.concatenate([a, ids[some]])),
+                     "b": pa.concat_arrays([pa.array(b), pa.nulls(int(some.sum()), pa.int64())]),
+                     "n": pa.concat_arrays([pa.nulls(len(b), pa.int64()), pa.array(counts[some])])})
+
+
+def compared(texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` and counts ``a``, ``n`` of the similar texts within each family.
+
+    ``texts`` has ``id``, ``root`` (its family) and ``s`` (its shingles).
+    """
+    parts = texts.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum(F.size("s")) / PART_SHINGLES))
+                                      .cast("int").alias("parts"))
+    # A text meets every part of its family: once for each part.
+    dealt = (texts.join(parts, "root").withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("root", F.least("part", "_other").alias("i"), F.greatest("part", "_other").alias("j"),
+                     "part", "id", "s"))
+    return dealt.groupBy("root", "i", "j").applyInArrow(_compared, "a long, b long, n long")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """As :func:`near_classes`, with ``text_hash``, and ``root``, which only documents of one class share."""
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    known = stored(hashed.mapInArrow(_signed, "doc_id long, text_hash long, content long, labels array<long>"))
+    contents = stored(known.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"),
+                                                   F.first("labels").alias("labels")))
+    members = (families(contents).join(contents, F.col("node") == F.col("content"))
+               .select("text_hash", F.col("node").alias("id"), "root"))
+    texts = stored(hashed.select("text_hash", "text").join(members, "text_hash")
+                   .select("id", "root", shingle_set(F.col("text")).alias("s")).dropDuplicates(["id"]))
+    found = stored(compared(texts))
+    joined = components(found.where("b is not null").select("a", "b"))
+    counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))
+    graph = (contents.select(F.col("content").alias("node"), "doc_id")
+             .join(joined, "node", "left").join(counts, "node", "left")
+             .select("node", "doc_id", F.coalesce("root", "node").alias("root"),
+                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    classes = graph.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return (known.select("doc_id", "text_hash", "content")
+            .join(graph.join(classes, "root").select(F.col("node").alias("content"), "class_id", "n_links", "root"),
+                  "content"))
 
 
 def near_classes(docs: DataFrame) -> DataFrame:
@@ -139,26 +160,11 @@ def near_classes(docs: DataFrame) -> DataFrame:
 
     ``content`` is the same for copies; similarity is only worked out between
     different contents.  ``class_id`` is the smallest id of all documents that
-    links join; ``n_links`` counts the document's checked links to other
-    contents.  Texts of fewer than five words are compared as a whole, and
+    links join; ``n_links`` counts the other contents similar to the
+    document's.  Texts of fewer than five words are compared as a whole, and
     empty texts are copies of each other.
     """
-    known = stored(docs.select("doc_id", content_id(F.col("text")).alias("content")))
-    first = known.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    texts = (docs.select("doc_id", "text").join(first, "doc_id")
-             .where((F.col("text") != "") & (content_id(F.col("text")) == F.col("content")))
-             .select(F.col("content").alias("id"), "text"))
-    links = stored(similar_pairs(texts))
-    joined = components(links)
-    counts = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
-              .agg(F.count("*").alias("n_links")))
-    graph = (first.select(F.col("content").alias("node"), "doc_id")
-             .join(joined, "node", "left").join(counts, "node", "left")
-             .select("node", "doc_id", F.coalesce("root", "node").alias("root"),
-                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    classes = graph.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return (known.join(graph.join(classes, "root").select(F.col("node").alias("content"), "class_id", "n_links"),
-                       "content").select("doc_id", "content", "class_id", "n_links"))
+    return _classes(docs).select("doc_id", "content", "class_id", "n_links")
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,9 +174,7 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each class of near duplicates, with all its columns."""
-    kept = (near_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy("doc_id").agg(F.min("content").alias("kept_content")))
-    marked = docs.join(kept.withColumnRenamed("doc_id", "kept_id"),
-                       F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    return (marked.where(content_id(F.col("text")) == F.col("kept_content"))
+    kept = (_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+            .groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("content", "text_hash")).alias("_kept")))
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_kept.text_hash")))
             .select(docs.columns).dropDuplicates(["doc_id"]))

@@ -52,6 +52,24 @@ def test_similar_texts_share_a_class(spark, corpus):
     assert classes[902] == classes[903] == 902 and classes[900] == classes[901] == 900
 
 
+def test_separate_edits_of_one_text_share_a_class(spark):
+    """Each edit is like the original, but no two edits are like each other."""
+    rng = np.random.default_rng(11)
+    words = list(rng.choice(WORDS, 200))
+    rows = [(0, " ".join(words))]
+    for i in range(1, 1001):
+        own = list(words)
+        for third in range(3):
+            own[int(rng.integers(5, 60)) + 65 * third] = f"edit{i}"
+        rows.append((i, " ".join(own)))
+    found = near_duplicates.near_classes(table(spark, rows)).collect()
+    assert {r.class_id for r in found} == {0}
+    sets = [shingles(t) for _, t in rows]
+    for i in (0, 1, 500):
+        similar = sum(len(sets[i] & s) / len(sets[i] | s) >= 0.8 for s in sets) - 1
+        assert [r.n_links for r in found if r.doc_id == i] == [similar]
+
+
 def test_one_document_of_each_class_stays(spark, corpus):
     docs = table(spark, corpus)
     kept = near_duplicates.keep_one_of_each(docs)
