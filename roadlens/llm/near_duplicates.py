@@ -173,8 +173,14 @@ def group_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates, with all its columns."""
-    kept = (_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("content", "text_hash")).alias("_kept")))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_kept.text_hash")))
-            .select(docs.columns).dropDuplicates(["doc_id"]))
+    """One document of each class of near duplicates, with all its columns.
+
+    It is the one with the smallest id; documents without id come last, and
+    equal ids are told apart by their texts.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "content", "text_hash")
+    kept = (_classes(docs).groupBy("root").agg(F.min(order).alias("_kept"))
+            .select(F.col("_kept.doc_id").alias("_id"), F.col("_kept.text_hash").alias("_hash")))
+    return (docs.withColumn("_text", F.xxhash64("text"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
+            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))

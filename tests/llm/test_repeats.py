@@ -78,6 +78,16 @@ def test_one_document_of_each_class_stays(spark, corpus):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, classes))
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    rng = np.random.default_rng(12)
+    different = [" ".join(sentence(rng) for _ in range(5)) for _ in range(8)]
+    rows = [(None, t) for t in different[:4]] + [(5, t) for t in different[4:7]] + [(6, different[7])]
+    copies = [(None, different[0]), (5, different[1]), (5, different[4]), (7, different[7] + " more")]
+    kept = near_duplicates.keep_one_of_each(table(spark, rows + copies)).collect()
+    assert sorted(r.text for r in kept) == sorted(different)
+    assert [r.doc_id for r in kept if r.text == different[1]] == [5]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
