@@ -4,6 +4,7 @@ An item is short and a document may be long, so their MinHash signatures can't
 be compared as a whole.  Items are put into classes by size, and for each class
 every document is cut into blocks of that class's size.  An item inside a
 document lies in one or two neighbouring blocks and shares MinHashes with them.
+Items of a few shingles share too few, and are looked up by their shingles.
 Every pair found that way is then checked on its exact shingles.  All steps are
 DataFrame operations.
 """
@@ -19,6 +20,7 @@ WORDS = 5
 CONTAINED = 0.8         # share of an item's shingles that a document must hold
 HASHES = 32             # MinHashes of a block; misses an item at the limit about once in 1000
 SMALLEST = 16           # shingles in the blocks for the smallest items
+SHORT = 8               # items of up to so many shingles are looked up by each of them
 KEY = ["doc_id", "content"]
 
 
@@ -62,8 +64,9 @@ def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAI
     # The class of an item: the smallest doubling of SMALLEST that holds all its shingles.
     level = F.greatest(F.ceil(F.log2(F.col("size") / SMALLEST)), F.lit(0)).cast("int")
     sizes = stored(sizes.withColumn("level", level))
-    levels = [row.level for row in sizes.select("level").distinct().collect()]
-    signs = stored(_hashes(sizes, "item_id", "level"))
+    long = sizes.where(F.col("size") > SHORT)
+    levels = [row.level for row in long.select("level").distinct().collect()]
+    signs = stored(_hashes(long, "item_id", "level"))
 
     # All blocks of a document are made where its text lies: one shuffle, of the texts.
     blocks = (shingles(docs.repartition(*KEY), KEY)
@@ -71,8 +74,11 @@ def contained_items(docs: DataFrame, items: DataFrame, contained: float = CONTAI
     blocks = (blocks.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
               .groupBy(*KEY, "level", F.expr("shiftright(block, level)").alias("block"))
               .agg(*[F.min(f"h{k}").alias(f"h{k}") for k in range(HASHES)]))
-    pairs = stored(_hashes(blocks, *KEY, "level").join(signs, ["level", "k", "h"])
-                   .select(*KEY, "item_id").distinct())
+    pairs = _hashes(blocks, *KEY, "level").join(signs, ["level", "k", "h"]).select(*KEY, "item_id")
+    short = stored(wanted.join(sizes.where(F.col("size") <= SHORT), "item_id", "left_semi"))
+    if not short.isEmpty():
+        pairs = pairs.union(shingles(docs, KEY).join(short, "shingle").select(*KEY, "item_id"))
+    pairs = stored(pairs.distinct())
 
     held = (shingles(docs.join(pairs.select(*KEY).distinct(), KEY, "left_semi"), KEY)
             .select(*KEY, "shingle").distinct())

@@ -121,6 +121,14 @@ def test_items_inside_long_documents_are_found(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["6", "7", "8", "20", "21", "22", "None"])
 
 
+def test_items_of_a_few_words_are_found(spark):
+    rng = np.random.default_rng(13)
+    items = [(i, " ".join(rng.choice(WORDS, 5 + i % 3))) for i in range(90)]
+    rows = [(i, " ".join([*rng.choice(WORDS, 100), item, *rng.choice(WORDS, 100)])) for i, item in items]
+    found = decontamination.contained_items(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(90)]
+
+
 @pytest.mark.parametrize("work", [near_duplicates.near_classes, near_duplicates.keep_one_of_each,
                                   line_dedup.remove_repeats])
 def test_empty_tables_stay_empty(spark, work):
