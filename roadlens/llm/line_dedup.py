@@ -1,17 +1,15 @@
 """Removing passages that repeat earlier text, within and across documents.
 
-A text is cut into lines, and lines into sentences.  Every run of lines with
-at least MATCH_WORDS words has a hash; of the runs that begin and end within
+Every run of MATCH_WORDS words has a hash; of the runs that lie within
 WINDOW_WORDS words, the one with the smallest hash is a fingerprint.  Two texts
-that share a passage of WINDOW_WORDS words thus share a fingerprint.  Matches
-with a fingerprint's first place are extended line by line both ways, and the
-later copy is removed.
+that share a passage of WINDOW_WORDS words thus share a fingerprint, wherever
+the passage begins or ends.  Matches with a fingerprint's first place are
+extended word by word both ways, and the later copy is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,108 +17,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table, stored
-from .words import chunks, find_words, run_hashes
+from .words import chunks, find_words, run_hashes, word_hashes
 
 MATCH_WORDS = 30
 WINDOW_WORDS = 50
-SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
+MANY_SHIFTS = 64            # so many distances between copies only occur in text that repeats itself over and over
 KEY = ["doc_id", "content"]
 
 
-@dataclass
-class Lines:
-    """Lines of several texts, cut after sentences."""
-
-    first: np.ndarray           # each line's first word, and the number of words at the end
-    text: np.ndarray            # number of each line's text
-    starts: np.ndarray          # first line of each text, and the number of lines at the end
-    words: object
-
-
-def find_lines(texts: list[bytes]) -> Lines:
-    """A line ends at a line feed or after a word that ends in a full stop, ``!`` or ``?``."""
-    words = find_words(texts)
-    feeds = np.concatenate([[0], np.cumsum(words.data == 10)])
-    ends = SENTENCE_ENDS[words.data[words.end - 1]]
-    ends[:-1] |= feeds[words.begin[1:]] > feeds[words.end[:-1]]
-    text = np.repeat(np.arange(len(texts)), words.sizes)
-    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(ends)), bool), ends[:-1]]))
-    return Lines(np.append(first, len(ends)), text[first],
-                 np.searchsorted(text[first], np.arange(len(texts) + 1)), words)
-
-
-def fingerprints(lines: Lines, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Selected runs: the line each begins with, and its hash."""
-    n = len(lines.text)
-    if not n:
+def fingerprints(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Selected runs of texts that lie one after the other: the word each begins with, and its hash."""
+    runs = len(words) - MATCH_WORDS + 1
+    if runs <= WINDOW_WORDS - MATCH_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    begins, last = lines.first[:-1], lines.starts[lines.text + 1]
-
-    def end(size: int) -> np.ndarray:
-        """The line after the shortest run of ``size`` words from each line; n + 1 if its text is too short."""
-        found = np.searchsorted(lines.first, begins + size)
-        return np.where(found <= last, found, n + 1)
-
-    match, window = end(MATCH_WORDS), end(WINDOW_WORDS)
-    whole = match <= n
-    hashes = np.full(n, np.uint64(2**64 - 1))
-    hashes[whole] = run_hashes(words, begins[whole], lines.first[match[whole]])
-    at = np.flatnonzero(window <= n)
-    best, step = at.copy(), 1
-    within = at
-    while True:
-        within = at[(at + step < n)]
-        within = within[match[within + step] <= window[within]]
-        if not len(within):
-            break
-        place = np.searchsorted(at, within)
-        better = hashes[within + step] < hashes[best[place]]
-        best[place[better]] = within[better] + step
-        step += 1
-    best = np.unique(best)
+    begins = np.arange(runs)
+    hashes = run_hashes(words, begins, begins + MATCH_WORDS)
+    # The place of the smallest hash among 1, 2, 4 ... runs from each one on.
+    best, width, wanted = begins, 1, WINDOW_WORDS - MATCH_WORDS + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        one, other = best[:-step], best[step:]
+        best = np.where(hashes[other] < hashes[one], other, one)
+        width += step
+    ends = np.repeat(np.cumsum(sizes), sizes)[:len(best)]
+    best = np.unique(best[np.arange(len(best)) + WINDOW_WORDS <= ends])
     return best, hashes[best]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's line hashes and fingerprints."""
+    """Each text's fingerprints."""
     for batch in batches:
         done = 0
         for chunk in chunks(batch.column("text")):
-            lines = find_lines(chunk)
-            words = lines.words.hashes()
-            hashes = run_hashes(words, lines.first[:-1], lines.first[1:])
-            places, prints = fingerprints(lines, words)
-            of = np.searchsorted(places, lines.starts)
-            kinds = [pa.array(prints.view(np.int64)),
-                     pa.array((places - lines.starts[lines.text[places]]).astype(np.int32))]
+            words, sizes = word_hashes(chunk)
+            places, prints = fingerprints(words, sizes)
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            text = np.searchsorted(starts, places, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [batch.column(k).slice(done, len(chunk)) for k in KEY]
-                + [pa.ListArray.from_arrays(pa.array(lines.starts, pa.int32()), pa.array(hashes.view(np.int64))),
-                   pa.ListArray.from_arrays(pa.array(of, pa.int32()),
-                                            pa.StructArray.from_arrays(kinds, ["print", "line"]))],
-                [*KEY, "lines", "prints"])
+                [batch.column(k).slice(done, len(chunk)).take(pa.array(text)) for k in KEY]
+                + [pa.array(prints.view(np.int64)), pa.array((places - starts[text]).astype(np.int32))],
+                [*KEY, "print", "word"])
             done += len(chunk)
 
 
+def _words(text: Column) -> Column:
+    """32-bit hashes of a text's words."""
+
+    @F.arrow_udf("array<int>")
+    def words(texts: pa.Array) -> pa.Array:
+        found = [word_hashes(chunk) for chunk in chunks(texts)]
+        ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in found)]))
+        values = np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.uint32).view(np.int32)))
+
+    return words(text)
+
+
 def _extended(own: Column, other: Column, places: Column) -> Column:
-    """Matches from each pair of places on, extended both ways: ``array<struct<begin, end>>`` of own lines."""
+    """Matches from each pair of places on, extended both ways: ``array<struct<begin, end>>`` of own words."""
 
     @F.arrow_udf("array<struct<begin int, end int>>")
     def extend(owns: pa.Array, others: pa.Array, pairs: pa.Array) -> pa.Array:
         found = []
         for a, b, anchors in zip(owns, others, pairs):
             a, b = a.values.to_numpy(), b.values.to_numpy()
-            runs, reached = [], {}
-            for own_line, line in sorted((p["line"], p["from"]) for p in anchors.as_py()):
-                shift = own_line - line
-                if own_line < reached.get(shift, 0):
+            runs, reached, covered = [], {}, 0
+            for own_word, word in sorted((p["word"], p["from"]) for p in anchors.as_py()):
+                shift = own_word - word
+                if own_word < reached.get(shift, 0) or len(reached) > MANY_SHIFTS and own_word + MATCH_WORDS <= covered:
                     continue
                 low, high = max(0, shift), min(len(a), len(b) + shift)
                 same = a[low:high] == b[low - shift:high - shift]
                 apart = np.flatnonzero(~same) + low
-                cut = np.searchsorted(apart, own_line)
+                cut = np.searchsorted(apart, own_word)
                 begin = int(apart[cut - 1]) + 1 if cut else low
                 reached[shift] = int(apart[cut]) if cut < len(apart) else high
+                covered = max(covered, reached[shift])
                 runs.append({"begin": begin, "end": reached[shift]})
             found.append(runs)
         return pa.array(found, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
@@ -129,7 +101,7 @@ def _extended(own: Column, other: Column, places: Column) -> Column:
 
 
 def _without(text: Column, runs: Column) -> Column:
-    """``text`` without the given runs of lines."""
+    """``text`` without the given runs of words, each with the white space after it."""
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, all_runs: pa.Array) -> pa.Array:
@@ -139,36 +111,36 @@ def _without(text: Column, runs: Column) -> Column:
                 found.append(None)
                 continue
             text = text.as_py().encode()
-            lines = find_lines([text])
-            kept = np.ones(len(lines.text), bool)
-            for run in runs.as_py():
-                kept[run["begin"]:run["end"]] = False
-            edges = np.append(lines.words.begin[lines.first[:-1]], len(text))
-            found.append(b"".join(text[edges[k]:edges[k + 1]] for k in np.flatnonzero(kept)).decode())
+            edges = np.append(find_words([text]).begin, len(text))
+            kept, done = [], 0
+            for begin, end in sorted((run["begin"], run["end"]) for run in runs.as_py()):
+                kept.append(text[done:max(done, edges[begin])])
+                done = max(done, edges[end])
+            found.append(b"".join([*kept, text[done:]]).decode())
         return pa.array(found, pa.string())
 
     return cut(text, runs)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of lines to remove: ``doc_id``, ``content`` (a hash of the text) and ``runs``."""
-    lines = stored(docs.where("doc_id is not null and text is not null")
-                   .select("doc_id", F.xxhash64("text").alias("content"), "text")
-                   .mapInArrow(_describe, "doc_id long, content long, lines array<long>, "
-                                          "prints array<struct<print: long, line: int>>"))
-    prints = lines.select(*KEY, F.inline("prints"))
+    """Runs of words to remove: ``doc_id``, ``content`` (a hash of the text) and ``runs``."""
+    texts = (docs.where("doc_id is not null and text is not null")
+             .select("doc_id", F.xxhash64("text").alias("content"), "text"))
+    prints = stored(texts.mapInArrow(_describe, "doc_id long, content long, print long, word int"))
     # Stored, so that the join with it can split a print that very many places share.
     first = stored(prints.groupBy("print")
-                   .agg(F.min(F.struct(*KEY, "line")).alias("first"), F.count("*").alias("n"))
+                   .agg(F.min(F.struct(*KEY, "word")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").select("print", "first"))
-    matches = (prints.join(first, "print").where(F.struct(*KEY, "line") != F.col("first"))
-               .groupBy(*KEY, F.col("first.doc_id").alias("from_id"), F.col("first.content").alias("from_content"))
-               .agg(F.collect_set(F.struct("line", F.col("first.line").alias("from"))).alias("places")))
-    lines = lines.select(*KEY, "lines").dropDuplicates(KEY)
-    source = lines.select(F.col("doc_id").alias("from_id"), F.col("content").alias("from_content"),
-                          F.col("lines").alias("from_lines"))
-    return (matches.join(lines, KEY).join(source, ["from_id", "from_content"])
-            .select(*KEY, _extended(F.col("lines"), F.col("from_lines"), F.col("places")).alias("runs"))
+    matches = stored(prints.join(first, "print").where(F.struct(*KEY, "word") != F.col("first"))
+                     .groupBy(*KEY, F.col("first.doc_id").alias("from_id"), F.col("first.content").alias("from_content"))
+                     .agg(F.collect_set(F.struct("word", F.col("first.word").alias("from"))).alias("places")))
+    matched = matches.select(*KEY).union(matches.select("from_id", "from_content")).distinct()
+    words = stored(texts.join(matched, KEY, "left_semi").select(*KEY, _words(F.col("text")).alias("words"))
+                   .dropDuplicates(KEY))
+    source = words.select(F.col("doc_id").alias("from_id"), F.col("content").alias("from_content"),
+                          F.col("words").alias("from_words"))
+    return (matches.join(words, KEY).join(source, ["from_id", "from_content"])
+            .select(*KEY, _extended(F.col("words"), F.col("from_words"), F.col("places")).alias("runs"))
             .groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
@@ -179,7 +151,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     row stays, with all its columns; a text that is one whole repeat becomes
     empty, and ``n_chars`` follows the text.  Rows without id or text stay as
     they are, and rows that repeat with id and text are changed alike.
-    Passages of fewer than MATCH_WORDS words stay; case makes no difference.
+    Passages of fewer than MATCH_WORDS words stay, and those of fewer than
+    WINDOW_WORDS may; case makes no difference.
     """
     runs = repeated_runs(docs).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"),
                                       F.col("runs").alias("_runs"))

@@ -109,6 +109,16 @@ def test_later_passages_are_removed(spark):
     assert (6, f"{one_line}\n{own[4]}\n") in got and (7, rows[6][1]) in got and (7, "short. short.") in got
 
 
+def test_passages_inside_sentences_are_removed(spark):
+    rng = np.random.default_rng(14)
+    passage = " ".join(rng.choice(WORDS, 60))
+    own = [" ".join(f"{c}{i}" for i in range(80)) for c in "abcdef"]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}"),
+            (3, f"{own[4]} {passage}\n{passage} {own[5]}"), (4, "again " * 3000)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeats(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: f"{own[2]} {own[3]}", 3: f"{own[4]} {own[5]}", 4: "again "}
+
+
 def test_items_inside_long_documents_are_found(spark):
     rng = np.random.default_rng(10)
     items = [(i, " ".join(rng.choice(WORDS, n))) for i, n in enumerate((6, 14, 20, 33, 59, 150))] + [(None, "x"), (8, None)]
