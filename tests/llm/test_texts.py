@@ -150,3 +150,13 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert len(found) == len(files)
     assert got["a/x.py"] == ("Apache-2.0", "") and got["a/b/c/y.py"] == ("MIT", "a/b")
     assert got["a/b/z.py"] == ("CC-BY-NC-4.0", None)
+
+
+@pytest.mark.parametrize("rows", [100, 20_000])
+def test_notices_are_found_in_tables_of_any_size(spark, rows):
+    """The header is made up; one row in fifty has it."""
+    header = "Copyright 2021 Jane Doe. Released under the MIT License"
+    files = spark.range(rows).select(F.col("id").cast("string").alias("path"),
+                                     F.when(F.col("id") % 50 == 0, header).otherwise("the sum of two").alias("text"))
+    found = licenses.scan(files).groupBy("license").count().collect()
+    assert {r.license: r["count"] for r in found} == {"MIT": rows // 50, None: rows - rows // 50}
