@@ -152,6 +152,20 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert got["a/b/z.py"] == ("CC-BY-NC-4.0", None)
 
 
+def test_full_licence_texts_count_for_their_folders(spark):
+    folder = "/usr/share/common-licenses"
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+    if not os.path.isdir(folder):
+        pytest.skip("no licence texts on this machine")
+    files = [(f"{n}/x.py", "x = 1") for n in names]
+    for name in names:
+        with open(f"{folder}/{name}", encoding="utf-8") as file:
+            files.append((f"{name}/LICENSE", file.read()))
+    found = licenses.scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.license for r in found if r.path.endswith(".py")} == {f"{n}/x.py": l for n, l in names.items()}
+
+
 @pytest.mark.parametrize("rows", [100, 20_000])
 def test_notices_are_found_in_tables_of_any_size(spark, rows):
     """The header is made up; one row in fifty has it."""
