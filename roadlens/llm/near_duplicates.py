@@ -84,7 +84,7 @@ def _compared(key: tuple, block: pa.Table) -> pa.Table:
     Rows with ``b`` are links; together they join all texts that similar pairs
     of the block join.  Rows without ``b`` give a text's number of similar texts.
     """
-    _, i, j = (k.as_py() for k in key)
+    i, j = (key[0].as_py()[k] for k in "ij")
     part, ids = block["part"].to_numpy(), block["id"].to_numpy()
     sets = block["s"].combine_chunks()
     sizes = np.diff(sets.offsets.to_numpy())
@@ -124,12 +124,13 @@ def compared(texts: DataFrame) -> DataFrame:
     """
     parts = texts.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum(F.size("s")) / PART_SHINGLES))
                                       .cast("int").alias("parts"))
-    # A text meets every part of its family: once for each part.
+    # A text meets every part of its family: once for each part.  Blocks have one key, not three columns, since
+    # Spark would leave all blocks of a family in the task that holds the family.
     dealt = (texts.join(parts, "root").withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("root", F.least("part", "_other").alias("i"), F.greatest("part", "_other").alias("j"),
-                     "part", "id", "s"))
-    return dealt.groupBy("root", "i", "j").applyInArrow(_compared, "a long, b long, n long")
+             .select(F.struct("root", F.least("part", "_other").alias("i"), F.greatest("part", "_other").alias("j"))
+                     .alias("block"), "part", "id", "s"))
+    return dealt.groupBy("block").applyInArrow(_compared, "a long, b long, n long")
 
 
 def _classes(docs: DataFrame) -> DataFrame:
