@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stored
+
 BLOCK_ANCHORS = 4096        # anchors that a task searches for at one time
 SLICES = 16                 # tasks that share the rows for one block of anchors
 BUCKET_ROWS = 2048          # rows of similar length that are pruned and scored together
@@ -217,8 +219,8 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     blocks = max(1, -(-anchors.count() // BLOCK_ANCHORS))
     any_score = F.array(F.struct(F.lit(int(NONE) + 1).alias("low"), F.lit(int(EVERY)).alias("high")))
     close = best_rows(rows, anchors.withColumn("ranges", any_score), blocks, True, positives)
-    chosen = (close.where("score >= 0").groupBy("anchor_id")
-              .agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("chosen")))
+    chosen = stored(close.where("score >= 0").groupBy("anchor_id")
+                    .agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("chosen")))
     ranges = F.expr(f"transform(chosen, p -> named_struct('low', (p.score * {low} + 99) div 100, "
                     f"'high', p.score * {high} div 100))")
     asked = anchors.join(chosen, F.col("vec_id") == F.col("anchor_id")).withColumn("ranges", ranges)

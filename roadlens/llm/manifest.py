@@ -156,7 +156,7 @@ def manifest(leaves: DataFrame) -> DataFrame:
     holds the siblings left and right of the leaf and of each ancestor.
     """
     # One letter before each name keeps the order and makes a name of null.
-    named = leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), "tree"), F.lit("-")))
+    named = stored(leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), "tree"), F.lit("-"))))
     forest = Forest(stored(ranked(named)))
     tops = Forest(stored(ranked(forest.roots.select(F.lit("").alias("tree"), F.col("tree").alias("place"), "digest",
                                                     F.col("hi").alias("end")))))
