@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.sources.snapshots import SnapshotTable
+from roadlens.sources.buckets import BucketTable
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
@@ -25,18 +25,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> Dat
     return best.select(*keys, *[F.col(f"_best.o{i}").alias(c) for i, c in enumerate(names)]).select(*df.columns)
 
 
-def merge_latest(table: SnapshotTable, updates: DataFrame, keys: list[str], order_cols: list[str],
-                 version: int | None = None) -> DataFrame:
-    """Merge ``updates`` into the keyed snapshot table and commit the result.
+def merge_latest(table: BucketTable, updates: DataFrame, order_cols: list[str], version: int | None = None) -> DataFrame:
+    """Merge ``updates`` into a keyed table, whose keys they share, and return it.
 
     New keys are inserted; an existing key keeps whichever version is greater
     under the order, so an older delivery never replaces a newer stored one
-    and re-applying the same rows leaves the table unchanged.
+    and re-applying the same rows leaves the table unchanged.  Only the
+    buckets that ``updates`` fall in are read and written.
     """
-    current = table.read()
+    buckets = table.touched(updates)
+    current = table.read(buckets, before=version)
     combined = updates if current is None else current.unionByName(updates.select(*current.columns))
-    merged = latest_per_key(combined, keys, order_cols)
-    if version is None:
-        latest = table.latest_version()
-        version = 0 if latest is None else latest + 1
-    return table.commit(merged, version)
+    table.replace(latest_per_key(combined, table.keys, order_cols), buckets, version)
+    return table.read()

@@ -10,7 +10,6 @@ session and never invents a machine-local folder; a caller that runs locally
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -108,8 +107,8 @@ def input_stamp(spark: SparkSession, folder: str) -> str:
 
     A table saved under a name with this stamp is never served for other input.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    path, system = _hadoop_path(spark, folder)
+    files = system.listFiles(path, True)
     found = []
     while files.hasNext():
         file = files.next()
@@ -122,25 +121,21 @@ def input_path(spark: SparkSession, job: str, folder: str, *parts: str) -> str:
     return work_path(spark, job, folder, input_stamp(spark, folder), *parts)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system; without a scheme that is the cluster's default one."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _local(path: str) -> str:
-    path = path.removeprefix("file:")
-    while path.startswith("//"):
-        path = path[1:]
-    return path
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _hadoop_path(spark, path)
+    return bool(files.exists(found))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    if is_local_path(path):
-        return os.path.exists(_local(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    found, files = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in files.listStatus(found)] if files.exists(found) else []
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

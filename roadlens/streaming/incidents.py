@@ -136,24 +136,25 @@ def first_arrivals(spark: SparkSession, landing: str, out: str, columns: list[st
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Write the first delivery of each incident ID once.
 
-    Each micro-batch keeps, per ID, its row with the smallest Ingested_At, then
-    drops IDs already written by earlier batches.  Output is partitioned by
-    batch id and a batch overwrites only its own partition, so replaying a
-    batch after a stop rewrites the same rows instead of adding copies.
+    Spark's keyed state holds the IDs seen so far, each with its first row and
+    the times of the micro-batches that brought it first and last.  The two are
+    equal just for an ID that is new in a batch, so a batch reads nothing that
+    earlier ones wrote.  Output is partitioned by batch id and a batch
+    overwrites only its own partition, so replaying a batch after a stop
+    rewrites the same rows instead of adding copies.
     """
     arrivals = read_arrivals(spark, landing, pattern, max_files_per_trigger)
     target = f"{out}/first"
+    # The time is fixed for a whole micro-batch and logged with it.
+    seen = (arrivals.withColumn("_batch_time", F.current_timestamp()).groupBy("ID")
+            .agg(F.min_by(F.struct(*columns), "Ingested_At").alias("row"),
+                 F.min("_batch_time").alias("first_time"), F.max("_batch_time").alias("last_time")))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.groupBy("ID")
-                  .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("Ingested_At")).alias("r"))
-                  .select("r.*"))
-        if path_exists(spark, target):
-            seen = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select("ID")
-            firsts = firsts.join(seen, "ID", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        (updated.where("first_time = last_time").select("row.*")
+         .write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
 
-    _run(arrivals.writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    _run(seen.writeStream.outputMode("update").foreachBatch(write_batch), f"{out}/_checkpoint")
     if not path_exists(spark, target):
         return spark.createDataFrame([], arrivals.select(*columns).schema)
     return spark.read.parquet(target).select(*columns)

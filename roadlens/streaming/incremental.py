@@ -1,13 +1,12 @@
 """Keeping the city-day feature table current as incident batches arrive.
 
-Each micro-batch of arriving reports is cleaned and appended to an incident
-store (one folder per batch, so a replayed batch overwrites itself).  Only
-the city-days the batch touches and the later days of the same places are
-recomputed: for each touched place, rows from its first touched day onward
-are rebuilt from the stored incidents of those days, with the place's seven
-preceding stored rows as context for the lag and moving-average values, and
-a new snapshot of the table is committed as one complete folder.  Readers see the last committed snapshot; a stop mid-batch
-leaves the previous snapshot in force and the stream resumes from its
+Each micro-batch of arriving reports is cleaned and added to an incident store
+(one folder per batch, so a replayed batch overwrites itself).  Store and
+table lie in buckets by City.  Only the buckets of the batch's places are read
+and written.  In them, each touched place is rebuilt from its first touched
+day onward, with its seven stored rows before that day as context for the lag
+and moving-average values.  A batch is committed as a whole: a stop mid-batch
+leaves the last committed table in force, and the stream resumes from its
 checkpoint.
 """
 
@@ -18,32 +17,31 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import clean, panel
 from roadlens.plans.city_day import LAG_COLUMNS, city_day_base, city_day_features, lag_tie_breakers
-from roadlens.sources.snapshots import SnapshotTable
+from roadlens.sources.buckets import BUCKETS, BucketTable
 from roadlens.streaming.incidents import read_arrivals
 
 
 def maintain_city_day(spark: SparkSession, landing: str, out: str, stations: DataFrame, weather: DataFrame,
                       holiday_dates: DataFrame, demographics: DataFrame | None,
                       first_year: int = 2016, last_year: int = 2021, pattern: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the incremental job over everything available and return the latest snapshot."""
+                      max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Run the incremental job over everything available and return the current table."""
     arrivals = read_arrivals(spark, landing, pattern, max_files_per_trigger)
     store = f"{out}/incidents"
-    table = SnapshotTable(spark, f"{out}/city_day")
+    table = BucketTable(spark, f"{out}/city_day", ["City"], buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean.load_accidents(batch, stations, first_year, last_year)
-        cleaned.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-        stored = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = (spark.read.parquet(f"{store}/batch_id={batch_id}").groupBy("City")
-                   .agg(F.min("Date").alias("_from")))
-        if touched.isEmpty():
+        (cleaned.withColumn("_bucket", table.bucket()).hint("rebalance", "_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("_bucket").parquet(f"{store}/batch_id={batch_id}"))
+        added = spark.read.schema(cleaned.schema).parquet(f"{store}/batch_id={batch_id}")
+        touched = added.groupBy("City").agg(F.min("Date").alias("_from"))
+        changed = table.touched(touched)
+        if not changed:
             return
-        previous = None
-        for v in reversed(table.versions()):
-            if v < batch_id:
-                previous = table.read(v)
-                break
+        stored = (spark.read.option("basePath", store).parquet(store)
+                  .where(F.col("_bucket").isin(changed) & (F.col("batch_id") <= batch_id)).drop("batch_id", "_bucket"))
+        previous = table.read(changed, before=batch_id)
         recent = stored.join(touched, "City").where(F.col("Date") >= F.col("_from")).drop("_from")
         rebuilt, demo_cols = city_day_base(recent, weather, holiday_dates, demographics)
         ties = lag_tie_breakers(demo_cols)
@@ -60,13 +58,12 @@ def maintain_city_day(spark: SparkSession, landing: str, out: str, stations: Dat
             frame = rebuilt.withColumn("_context", F.lit(False))
         lagged = panel.add_lag_features(frame, tie_breakers=ties).where(~F.col("_context")).drop("_context")
         lagged = lagged.select(*rebuilt.columns, *LAG_COLUMNS)
-        if previous is None:
-            snapshot = lagged
-        else:
+        current = lagged
+        if previous is not None:
             kept = (previous.join(touched, "City", "left")
                     .where(F.col("_from").isNull() | (F.col("Date") < F.col("_from"))).drop("_from"))
-            snapshot = kept.select(*lagged.columns).unionByName(lagged)
-        table.commit(snapshot, batch_id)
+            current = kept.select(*lagged.columns).unionByName(lagged)
+        table.replace(current, changed, batch_id)
 
     query = (arrivals.writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())

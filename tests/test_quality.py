@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import clean, merge
 from roadlens.plans import weather
-from roadlens.sources.snapshots import SnapshotTable
+from roadlens.sources.buckets import BucketTable
 
 COLS = ("ID string, Severity int, Start_Time string, End_Time string, Start_Lat double, Start_Lng double, "
         "City string, State string, Ingested_At timestamp_ntz")
@@ -34,14 +34,14 @@ def _deliveries(spark):
 
 
 def test_merge_keeps_latest_and_is_idempotent(spark, scratch):
-    table = SnapshotTable(spark, f"{scratch}/current")
+    table = BucketTable(spark, f"{scratch}/current", ["ID"])
     d = _deliveries(spark)
     newer = d.where(F.col("Ingested_At") > dt.datetime(2020, 1, 1))
     older = d.where(F.col("Ingested_At") == dt.datetime(2020, 1, 1))
-    merge.merge_latest(table, newer, ["ID"], ["Ingested_At", "Severity", "End_Time"])
-    merge.merge_latest(table, older, ["ID"], ["Ingested_At", "Severity", "End_Time"])
+    merge.merge_latest(table, newer, ["Ingested_At", "Severity", "End_Time"])
+    merge.merge_latest(table, older, ["Ingested_At", "Severity", "End_Time"])
     first = sorted(map(tuple, table.read().collect()))
-    merge.merge_latest(table, d, ["ID"], ["Ingested_At", "Severity", "End_Time"])
+    merge.merge_latest(table, d, ["Ingested_At", "Severity", "End_Time"])
     again = sorted(map(tuple, table.read().collect()))
     at_once = sorted(map(tuple, merge.latest_per_key(d, ["ID"], ["Ingested_At", "Severity", "End_Time"]).collect()))
     assert first == again == at_once

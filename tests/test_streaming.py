@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from helpers import duck_rows, rows
 from roadlens.plans.streams import DEDUPE_COLUMNS, STREAM_CITY_DAY_COUNTS_SQL, STREAM_LATE_ARRIVALS_SQL
-from roadlens.plans.city_day import CITY_DAY_DATASET_SQL
+from roadlens.plans.city_day import CITY_DAY_DATASET_SQL, city_day_features
 from roadlens.sources import tables
-from roadlens.operators import enrich
+from roadlens.sources.buckets import BucketTable
+from roadlens.operators import clean, enrich
 from roadlens.streaming import incidents, incremental
 
 
@@ -71,3 +72,30 @@ def test_incremental_city_day_matches_full_build(spark, odd, scratch):
                                         max_files_per_trigger=1)
     _, expected = duck_rows(odd, CITY_DAY_DATASET_SQL)
     assert rows(out) == expected
+
+
+def _files(spark, table, bucket):
+    return set(table.read([bucket]).inputFiles())
+
+
+def test_a_small_batch_leaves_other_buckets_files(spark, sf0001, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    st = tables.stations(spark, sf0001)
+    weather = enrich.load_weather(tables.weather_daily(spark, sf0001), st)
+    hol = enrich.distinct_holidays(tables.holidays(spark, sf0001))
+    acc = tables.accidents(spark, sf0001)
+    place = acc.join(st, ["City", "State"]).where("Start_Time like '2019-%'").select("City").first().City
+    first = acc.where((F.col("City") == place) & F.col("Start_Time").like("2019-%")).first()
+    late = spark.createDataFrame([first], acc.schema)
+    table = BucketTable(spark, f"{scratch}/inc/city_day", ["City"], 16)
+    bucket, = table.touched(late)
+    for i, batch in enumerate([acc, late]):
+        _drop(batch, landing, i)
+        before = {b: _files(spark, table, b) for b in range(16)} if i else {}
+        out = incremental.maintain_city_day(spark, landing, f"{scratch}/inc", st, weather, hol, None,
+                                            pattern="batch*.parquet", buckets=16)
+    changed = [b for b in before if before[b] != _files(spark, table, b)]
+    assert changed == [bucket] and sum(map(bool, before.values())) > 4
+    whole = city_day_features(clean.load_accidents(acc.union(late), st, 2016, 2021), weather, hol)
+    assert rows(out) == rows(whole)
