@@ -81,8 +81,8 @@ def add_lag_features(df: DataFrame, value_col: str = "AccidentCount", partition_
     })
 
 
-def day_positions(df: DataFrame, series_cols=("station",), date_col: str = "date", out_col: str = "position") -> DataFrame:
+def day_positions(df: DataFrame, series_cols=("station",), order_cols=("date",), out_col: str = "position") -> DataFrame:
     """Zero-based position of each row in its series, in date order (for
     plotting a series against its row number rather than the calendar)."""
-    w = Window.partitionBy(*series_cols).orderBy(F.col(date_col).asc_nulls_last())
+    w = Window.partitionBy(*series_cols).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     return df.withColumn(out_col, (F.row_number().over(w) - 1).cast("int"))

@@ -130,9 +130,12 @@ def city_day_job(spark: SparkSession, folder: str, refresh_subset: bool = False)
 
 
 def city_day_from_csv(spark: SparkSession, incidents: str, weather_folder: str, holidays: str,
-                      stations: DataFrame, out: str) -> DataFrame:
+                      stations: DataFrame, out: str, demographics: str | None = None) -> DataFrame:
     """``city_day_job`` for raw CSV files: incidents, a folder with a weather file per station, and holidays.
 
+    With a ``demographics`` file the table also has its columns and the rate
+    of incidents per 100,000 people.
+
     The incidents of the study years are saved under ``out`` first, so the wide
     CSV is parsed once; the table is written there as CSV and returned as read
     back.  Fails, writing nothing, when no incident qualifies.
@@ -143,8 +146,10 @@ def city_day_from_csv(spark: SparkSession, incidents: str, weather_folder: str,
         refresh=True, require_rows=True)
     weather = enrich.load_weather(files.read_weather_dir(spark, weather_folder), stations)
     holiday_dates = enrich.distinct_holidays(files.read_holidays_csv(spark, holidays))
-    saved.write_csv(city_day_features(subset, weather, holiday_dates), f"{out}/city_day")
-    return saved.read_csv(spark, f"{out}/city_day", CITY_DAY_SCHEMA)
+    people = files.read_demographics_csv(spark, demographics) if demographics else None
+    table = city_day_features(subset, weather, holiday_dates, people)
+    saved.write_csv(table, f"{out}/city_day")
+    return saved.read_csv(spark, f"{out}/city_day", table.schema)
 
 
 def city_day_path(spark: SparkSession, folder: str) -> str:
