@@ -1,12 +1,16 @@
-"""Near-duplicate documents by MinHash classes and exact comparison.
-
-Every text has TREES labels, each a few MinHash bytes.  The labels are as long
-as they can be while a pair at the threshold still shares one with the wanted
-probability.  Texts that labels join, directly or through others, form a
-family, and within a family all texts are compared with each other on their
-full sets of five-word shingles.  Large families are compared in blocks.  A block
-returns counts and only as many links as join its texts, so that the rows
-written don't grow with the number of similar pairs.
+"""Near-duplicate documents by a MinHash forest and exact comparison.
+
+Every text has a signature of LONGEST values in each of TREES trees.  A tree
+sorts the texts by signature, so that texts which share a prefix lie together.
+The search begins with the longest shared prefixes and shortens them, down to
+the length at which a pair at the threshold is found with the wanted
+probability.  Texts that meet under a prefix are linked if their signatures
+estimate them similar enough; others, such as pages of one template, stay apart.
+
+Texts that links join, directly or through others, form a family.  Only within
+a family are texts compared on their full sets of five-word shingles.  Neither
+step writes more links than join its texts, so that the rows written don't grow
+with the number of similar pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import gathered
 from .components import components
 from .shingles import shingle_hashes, shingle_set
 from .tables import read_table, stored
@@ -26,10 +31,13 @@ from .words import chunks, mixed
 
 SIMILAR = 0.8               # Jaccard similarity from which texts are near duplicates
 TREES = 16
-LONGEST = 8                 # MinHash bytes in a label
+LONGEST = 8                 # values of a signature in one tree
 RECALL = 0.9995             # chance to find a pair that is just similar enough
-PART_TEXTS = 500            # a block compares two parts of a family of about this many texts,
+# The least share of equal values among all of two signatures: five standard errors below SIMILAR.
+LIKELY = SIMILAR - 5 * (SIMILAR * (1 - SIMILAR) / (TREES * LONGEST))**0.5
+PART_TEXTS = 1000           # a block compares two parts of a group of about this many texts,
 PART_SHINGLES = 500_000     # or fewer if they are long
+FEW = 8                     # texts under one prefix whose links are all written
 _DRAWN = np.random.default_rng(16).integers(1, 2**63, TREES * LONGEST, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -42,13 +50,13 @@ def shortest_prefix(similar: float = SIMILAR, recall: float = RECALL) -> int:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's ``content``, the same for equal sets of shingles, and its labels.
+    """Each text's ``content``, the same for equal sets of shingles, ``prefixes`` and ``signature``.
 
-    Empty and null texts share one content and have no labels.
+    ``prefixes`` are hashes of the shortest prefixes, one for each tree; the
+    signature has a byte for each value.  Empty and null texts share one
+    content and have no prefixes.
     """
-    prefix = shortest_prefix()
-    drawn = _DRAWN.reshape(TREES, LONGEST)[:, :prefix].ravel()
-    places = np.uint64(256) ** np.arange(prefix, dtype=np.uint64)
+    shortest = shortest_prefix()
     for batch in batches:
         done = 0
         for chunk in chunks(batch.column("text")):
@@ -56,26 +64,118 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contents = [int.from_bytes(hashlib.blake2b(np.unique(part).tobytes(), digest_size=8).digest(),
                                        "little", signed=True)
                         for part in np.split(hashes, np.cumsum(runs)[:-1])]
-            labels = np.zeros(0, np.uint64)
+            filled = runs > 0
+            prefixes, signatures = np.zeros((0, TREES), np.uint64), np.zeros((len(chunk), TREES * LONGEST), np.uint8)
             if len(hashes):
-                starts = (np.cumsum(runs) - runs)[runs > 0]
-                least = np.stack([np.minimum.reduceat(hashes * d, starts) for d in drawn], 1)
-                labels = ((mixed(least) >> np.uint64(56)).reshape(-1, prefix) * places).sum(1, dtype=np.uint64)
-            ends = np.concatenate([[0], np.cumsum(runs > 0)]) * TREES
+                starts = (np.cumsum(runs) - runs)[filled]
+                least = mixed(np.stack([np.minimum.reduceat(hashes * d, starts) for d in _DRAWN], 1))
+                signatures[filled] = least >> np.uint64(56)
+                first = least.reshape(-1, TREES, LONGEST)[:, :, :shortest] * _DRAWN[:shortest]
+                prefixes = mixed(first.sum(2, dtype=np.uint64))
+            ends = np.concatenate([[0], np.cumsum(filled)]) * TREES
             yield pa.RecordBatch.from_arrays(
                 [batch.column(k).slice(done, len(chunk)) for k in ("doc_id", "text_hash")]
                 + [pa.array(contents, pa.int64()),
-                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(labels.view(np.int64)))],
-                ["doc_id", "text_hash", "content", "labels"])
+                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefixes.ravel().view(np.int64))),
+                   pa.array([s.tobytes() for s in signatures], pa.binary())],
+                ["doc_id", "text_hash", "content", "prefixes", "signature"])
             done += len(chunk)
 
 
+def _matrix(signatures: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, TREES * LONGEST)
+
+
+def _alike(signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the texts in rows ``a`` and ``b`` are likely similar enough."""
+    return (signatures[a] == signatures[b]).sum(1) >= LIKELY * TREES * LONGEST
+
+
+def _joined_by_prefix(signatures: np.ndarray, part: np.ndarray, tree: int) -> list[tuple[int, int]]:
+    """Links that join the likely similar texts of one block, from the longest shared prefixes to the shortest.
+
+    Texts of part 0 are compared with those of part 1, or with each other if
+    there is no part 1.  Texts that are joined already aren't compared again.
+    """
+    own = signatures[:, tree * LONGEST:(tree + 1) * LONGEST]
+    order = np.lexsort(own.T[::-1])
+    signatures, own, part = signatures[order], own[order], part[order]
+    both = part.any()
+    group, links = np.arange(len(order)), []
+    met = np.arange(1, len(order) + 1)      # the row after those that each row has met so far
+    for length in range(LONGEST, shortest_prefix() - 1, -1):
+        differs = (own[1:, :length] != own[:-1, :length]).any(1)
+        ends = np.append(np.flatnonzero(differs) + 1, len(order))
+        upto = ends[np.searchsorted(ends, np.arange(len(order)), "right")]
+        for k in np.flatnonzero(upto > met):
+            others = np.arange(met[k], upto[k])
+            others = others[(group[others] != group[k]) & ((part[others] != part[k]) | (not both))]
+            near = others[_alike(signatures, np.full(len(others), k), others)]
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(order[k], order[other]) for other in near[first]]
+            if len(joined):
+                group[np.isin(group, joined)] = group[k]
+        met = np.maximum(met, upto)
+        if (group == group[0]).all():
+            break
+    return links
+
+
+def _block_links(rows: pa.Table) -> pa.RecordBatch:
+    """The links within each of some whole blocks, which follow each other in ``rows``."""
+    block, tree, second = (rows[k].to_numpy() for k in ("block", "tree", "second"))
+    ids, signatures = rows["content"].to_numpy(), _matrix(rows["signature"])
+    starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+    sizes = np.diff(np.append(starts, len(block)))
+    few = np.repeat(sizes <= FEW, sizes)
+    links = [np.zeros((0, 2), np.int64)]
+    for apart in range(1, min(FEW, len(block))):
+        a = np.flatnonzero(few[:-apart] & (block[apart:] == block[:-apart]))
+        a = a[_alike(signatures, a, a + apart)]
+        links.append(np.stack([a, a + apart], 1))
+    for start, size in zip(starts, sizes):
+        if size > FEW:
+            own = slice(start, start + size)
+            found = _joined_by_prefix(signatures[own], second[own], tree[start])
+            links.append(np.array(found, np.int64).reshape(-1, 2) + start)
+    a, b = np.concatenate(links).T
+    return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links in a partition that is sorted by block; the last block of a batch waits for the next batch."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest else rows
+        block = rows["block"].to_numpy()
+        whole = int(np.searchsorted(block, block[-1])) if len(block) else 0
+        if whole:
+            yield _block_links(rows.slice(0, whole))
+        rest = rows.slice(whole)
+    if rest:
+        yield _block_links(rest)
+
+
 def families(contents: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of the ``contents`` (``content``, ``labels``) that share labels with others."""
-    labels = stored(contents.select("content", F.posexplode("labels").alias("tree", "label")))
-    shared = stored(labels.groupBy("tree", "label").agg(F.min("content").alias("a"), F.max("content").alias("last"))
-                    .where("a != last").drop("last"))
-    return components(labels.join(shared, ["tree", "label"]).select("a", F.col("content").alias("b")))
+    """``node`` and ``root`` of the ``contents`` that are linked to others.
+
+    ``contents`` has ``content``, ``prefixes`` and ``signature``.
+    """
+    met = stored(contents.select("content", F.posexplode("prefixes").alias("tree", "prefix")))
+    shared = stored(met.groupBy("tree", "prefix").agg(F.count("*").alias("n")).where("n > 1")
+                    .select("tree", "prefix", F.expr(f"int(ceil(n / {PART_TEXTS}))").alias("parts")))
+    dealt = _in_blocks(met.join(shared, ["tree", "prefix"]).join(contents.select("content", "signature"), "content"), "content")
+    blocks = dealt.select(F.xxhash64("tree", "prefix", "i", "j").alias("block"), "tree", "content", "signature",
+                          F.expr("int(part = j and i < j)").alias("second"))
+    return components(stored(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_linked, "a long, b long")))
+
+
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Deals each group to its number of ``parts``; a row meets every part, in the blocks ``i``, ``j``."""
+    return (rows.withColumn("part", F.expr(f"int(pmod(xxhash64({key}), parts))"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"i": F.least("part", "_other"), "j": F.greatest("part", "_other")}).drop("_other"))
 
 
 def _compared(key: tuple, block: pa.Table) -> pa.Table:
@@ -85,23 +185,25 @@ def _compared(key: tuple, block: pa.Table) -> pa.Table:
     of the block join.  Rows without ``b`` give a text's number of similar texts.
     """
     i, j = (key[0].as_py()[k] for k in "ij")
-    part, ids = block["part"].to_numpy(), block["id"].to_numpy()
+    part, ids, signatures = block["part"].to_numpy(), block["id"].to_numpy(), _matrix(block["signature"])
     sets = block["s"].combine_chunks()
     sizes = np.diff(sets.offsets.to_numpy())
     values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    ends = np.cumsum(sizes)
+    starts = np.cumsum(sizes) - sizes
     others = np.flatnonzero(part == j)
-    theirs = np.concatenate([codes[ends[k] - sizes[k]:ends[k]] for k in others] or [codes[:0]])
-    starts = np.cumsum(sizes[others]) - sizes[others]
     counts, group, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
     marks = np.zeros(len(values), np.int32)
-    for k in np.flatnonzero(part == i) if len(others) else []:
-        own = codes[ends[k] - sizes[k]:ends[k]]
+    for k in np.flatnonzero(part == i):
+        near = others[_alike(signatures, np.full(len(others), k), others)]
+        near = near[near != k]
+        if not len(near):
+            continue
+        own = codes[starts[k]:starts[k] + sizes[k]]
         marks[own] = 1
-        common = np.add.reduceat(marks[theirs], starts)
+        theirs, _ = gathered(codes, starts[near], sizes[near])
+        common = np.add.reduceat(marks[theirs], np.cumsum(sizes[near]) - sizes[near])
         marks[own] = 0
-        near = others[common / (sizes[k] + sizes[others] - common) >= SIMILAR]
-        near = near[near != k]
+        near = near[common / (sizes[k] + sizes[near] - common) >= SIMILAR]
         counts[k] += len(near)
         if i != j:
             counts[near] += 1
@@ -120,29 +222,27 @@ def _compared(key: tuple, block: pa.Table) -> pa.Table:
 def compared(texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` and counts ``a``, ``n`` of the similar texts within each family.
 
-    ``texts`` has ``id``, ``root`` (its family) and ``s`` (its shingles).
+    ``texts`` has ``id``, ``root`` (its family), ``s`` (its shingles) and ``signature``.
     """
     parts = texts.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum(F.size("s")) / PART_SHINGLES))
                                       .cast("int").alias("parts"))
-    # A text meets every part of its family: once for each part.  Blocks have one key, not three columns, since
-    # Spark would leave all blocks of a family in the task that holds the family.
-    dealt = (texts.join(parts, "root").withColumn("part", F.expr("int(pmod(xxhash64(id), parts))"))
-             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select(F.struct("root", F.least("part", "_other").alias("i"), F.greatest("part", "_other").alias("j"))
-                     .alias("block"), "part", "id", "s"))
+    # Blocks have one key, not three columns, since Spark would leave all blocks of a family in the task that
+    # holds the family.
+    dealt = (_in_blocks(texts.join(parts, "root"), "id")
+             .select(F.struct("root", "i", "j").alias("block"), "part", "id", "s", "signature"))
     return dealt.groupBy("block").applyInArrow(_compared, "a long, b long, n long")
 
 
 def _classes(docs: DataFrame) -> DataFrame:
     """As :func:`near_classes`, with ``text_hash``, and ``root``, which only documents of one class share."""
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    known = stored(hashed.mapInArrow(_signed, "doc_id long, text_hash long, content long, labels array<long>"))
+    known = stored(hashed.mapInArrow(_signed, "doc_id long, text_hash long, content long, prefixes array<long>, signature binary"))
     contents = stored(known.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"),
-                                                   F.first("labels").alias("labels")))
+                                                   F.first("prefixes").alias("prefixes"), F.first("signature").alias("signature")))
     members = (families(contents).join(contents, F.col("node") == F.col("content"))
-               .select("text_hash", F.col("node").alias("id"), "root"))
+               .select("text_hash", F.col("node").alias("id"), "root", "signature"))
     texts = stored(hashed.select("text_hash", "text").join(members, "text_hash")
-                   .select("id", "root", shingle_set(F.col("text")).alias("s")).dropDuplicates(["id"]))
+                   .select("id", "root", "signature", shingle_set(F.col("text")).alias("s")).dropDuplicates(["id"]))
     found = stored(compared(texts))
     joined = components(found.where("b is not null").select("a", "b"))
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n_links"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.llm import decontamination, line_dedup, near_duplicates
 from roadlens.llm.components import components
@@ -70,6 +71,38 @@ def test_separate_edits_of_one_text_share_a_class(spark):
         assert [r.n_links for r in found if r.doc_id == i] == [similar]
 
 
+def _signed(spark, rows):
+    texts = table(spark, rows).select("doc_id", F.lit(0).cast("long").alias("text_hash"), "text")
+    return texts.mapInArrow(near_duplicates._signed, "doc_id long, text_hash long, content long, prefixes array<long>, signature binary")
+
+
+def test_pages_of_one_template_are_not_a_family(spark):
+    """Two thirds of each page's words are the template's; their similarity is about a half."""
+    rng = np.random.default_rng(15)
+    template = [list(rng.choice(WORDS, 40)) for _ in range(5)]
+    rows = [(i, " ".join(" ".join([*part, *rng.choice(WORDS, 20)]) for part in template)) for i in range(1500)]
+    assert near_duplicates.families(_signed(spark, rows)).isEmpty()
+
+
+def test_pairs_are_found_down_to_the_threshold(spark):
+    """Recall by similarity, over pairs of a text and its edit."""
+    rng = np.random.default_rng(16)
+    rows = []
+    for i in range(2000):
+        words = list(rng.choice(WORDS, 150))
+        own = list(words)
+        for at in rng.integers(0, 150, i % 8):
+            own[at] = "changed"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(own))]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_classes(table(spark, rows)).collect()}
+    found = {}
+    for i in range(0, 4000, 2):
+        one, other = (shingles(rows[k][1]) for k in (i, i + 1))
+        found.setdefault(int(10 * len(one & other) / len(one | other)), []).append(classes[i] == classes[i + 1])
+    assert len(found[8]) > 200 and all(np.mean(found[k]) > 0.995 for k in found if k >= 8)
+    assert not any(any(found[k]) for k in found if k < 8)
+
+
 def test_one_document_of_each_class_stays(spark, corpus):
     docs = table(spark, corpus)
     kept = near_duplicates.keep_one_of_each(docs)
