@@ -1,10 +1,12 @@
-"""Removing passages that repeat earlier text, within and across documents.
-
-Every run of MATCH_WORDS words has a hash; of the runs that lie within
-WINDOW_WORDS words, the one with the smallest hash is a fingerprint.  Two texts
-that share a passage of WINDOW_WORDS words thus share a fingerprint, wherever
-the passage begins or ends.  Matches with a fingerprint's first place are
-extended word by word both ways, and the later copy is removed.
+"""Removing lines and passages that repeat earlier text, within and across documents.
+
+Every whole line of some length has a hash, and so has every run of MATCH_WORDS
+words; of the runs that lie within WINDOW_WORDS words, only the one with the
+smallest hash is a fingerprint.  A repeated line, such as a page's footer, thus
+shares its hash with the first one, and two texts that share a passage of
+WINDOW_WORDS words share a fingerprint, wherever in their lines the passage
+begins or ends.  Matches with a fingerprint's first place are extended word by
+word both ways, and the later copy is removed.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table, stored
-from .words import chunks, find_words, run_hashes, word_hashes
+from .words import Words, chunks, find_words, run_hashes, word_hashes
 
-MATCH_WORDS = 30
-WINDOW_WORDS = 50
-MANY_SHIFTS = 64            # so many distances between copies only occur in text that repeats itself over and over
+MATCH_WORDS = 20            # a repeated run has at least so many words,
+WINDOW_WORDS = 50           # and one of so many is always found
+LINE_WORDS = 8              # words of a line that is removed by itself
 KEY = ["doc_id", "content"]
+NO_ID = 2**63 - 1           # documents without id come last
 
 
 def fingerprints(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,19 +47,32 @@ def fingerprints(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return best, hashes[best]
 
 
+def whole_lines(texts: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines of at least LINE_WORDS words: the word each begins with, its words, and its hash."""
+    ends = np.searchsorted(texts.begin, np.flatnonzero(texts.data == ord("\n")))
+    begins = np.concatenate([[0], ends[:-1]])
+    begins, ends = (edges[ends - begins >= LINE_WORDS] for edges in (begins, ends))
+    # Told apart from the hashes of runs.
+    return begins, ends - begins, ~run_hashes(words, begins, ends)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's fingerprints."""
+    """Each text's fingerprints; ``line`` is a whole line's number of words, and 0 for a run."""
     for batch in batches:
         done = 0
         for chunk in chunks(batch.column("text")):
-            words, sizes = word_hashes(chunk)
-            places, prints = fingerprints(words, sizes)
-            starts = np.concatenate([[0], np.cumsum(sizes)])
+            texts = find_words(chunk)
+            words = texts.hashes()
+            begins, lengths, lines = whole_lines(texts, words)
+            places, prints = fingerprints(words, texts.sizes)
+            lengths = np.concatenate([lengths, np.zeros(len(places), np.int64)])
+            places, prints = np.concatenate([begins, places]), np.concatenate([lines, prints])
+            starts = np.concatenate([[0], np.cumsum(texts.sizes)])
             text = np.searchsorted(starts, places, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column(k).slice(done, len(chunk)).take(pa.array(text)) for k in KEY]
-                + [pa.array(prints.view(np.int64)), pa.array((places - starts[text]).astype(np.int32))],
-                [*KEY, "print", "word"])
+                + [pa.array(prints.view(np.int64)), pa.array((places - starts[text]).astype(np.int32)),
+                   pa.array(lengths.astype(np.int32))], [*KEY, "print", "word", "line"])
             done += len(chunk)
 
 
@@ -81,19 +97,27 @@ def _extended(own: Column, other: Column, places: Column) -> Column:
         found = []
         for a, b, anchors in zip(owns, others, pairs):
             a, b = a.values.to_numpy(), b.values.to_numpy()
-            runs, reached, covered = [], {}, 0
+            runs, reached, low_edge, high_edge = [], {}, 0, 0
             for own_word, word in sorted((p["word"], p["from"]) for p in anchors.as_py()):
                 shift = own_word - word
-                if own_word < reached.get(shift, 0) or len(reached) > MANY_SHIFTS and own_word + MATCH_WORDS <= covered:
+                if own_word < reached.get(shift, 0):
                     continue
                 low, high = max(0, shift), min(len(a), len(b) + shift)
+                # Within a run found before, a match adds something only if it goes on beyond the run's ends.
+                if low_edge <= own_word and own_word + MATCH_WORDS <= high_edge:
+                    before = low < low_edge and a[low_edge - 1] == b[low_edge - 1 - shift]
+                    if not before and not (high_edge < high and a[high_edge] == b[high_edge - shift]):
+                        continue
                 same = a[low:high] == b[low - shift:high - shift]
                 apart = np.flatnonzero(~same) + low
                 cut = np.searchsorted(apart, own_word)
-                begin = int(apart[cut - 1]) + 1 if cut else low
-                reached[shift] = int(apart[cut]) if cut < len(apart) else high
-                covered = max(covered, reached[shift])
-                runs.append({"begin": begin, "end": reached[shift]})
+                begin, end = int(apart[cut - 1]) + 1 if cut else low, int(apart[cut]) if cut < len(apart) else high
+                reached[shift] = end
+                if begin <= high_edge and end >= low_edge:
+                    low_edge, high_edge = min(low_edge, begin), max(high_edge, end)
+                else:
+                    low_edge, high_edge = begin, end
+                runs.append({"begin": begin, "end": end})
             found.append(runs)
         return pa.array(found, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
 
@@ -122,18 +146,28 @@ def _without(text: Column, runs: Column) -> Column:
     return cut(text, runs)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (NO_ID for null), ``content`` (a hash of the text) and the whole ``row``."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("content"),
+                       F.struct(*docs.columns).alias("row"))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of words to remove: ``doc_id``, ``content`` (a hash of the text) and ``runs``."""
-    texts = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.xxhash64("text").alias("content"), "text"))
-    prints = stored(texts.mapInArrow(_describe, "doc_id long, content long, print long, word int"))
+    texts = _keyed(docs.where("text is not null").select("doc_id", "text")).select(*KEY, "row.text")
+    prints = stored(texts.mapInArrow(_describe, "doc_id long, content long, print long, word int, line int"))
     # Stored, so that the join with it can split a print that very many places share.
     first = stored(prints.groupBy("print")
                    .agg(F.min(F.struct(*KEY, "word")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").select("print", "first"))
-    matches = stored(prints.join(first, "print").where(F.struct(*KEY, "word") != F.col("first"))
-                     .groupBy(*KEY, F.col("first.doc_id").alias("from_id"), F.col("first.content").alias("from_content"))
-                     .agg(F.collect_set(F.struct("word", F.col("first.word").alias("from"))).alias("places")))
+    later = stored(prints.join(first, "print").where(F.struct(*KEY, "word") != F.col("first"))
+                   .groupBy(*KEY, F.when(F.col("line") == 0, F.col("first.doc_id")).alias("from_id"),
+                            F.when(F.col("line") == 0, F.col("first.content")).alias("from_content"))
+                   .agg(F.collect_set(F.struct("word", F.col("first.word").alias("from"), "line")).alias("places")))
+    # A whole line is known to be equal; the ends of other matches are still to be found.
+    lines = later.where("from_id is null").select(*KEY, F.transform("places", lambda p: F.struct(
+        p["word"].alias("begin"), (p["word"] + p["line"]).alias("end"))).alias("runs"))
+    matches = later.where("from_id is not null")
     matched = matches.select(*KEY).union(matches.select("from_id", "from_content")).distinct()
     words = stored(texts.join(matched, KEY, "left_semi").select(*KEY, _words(F.col("text")).alias("words"))
                    .dropDuplicates(KEY))
@@ -141,27 +175,26 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                           F.col("words").alias("from_words"))
     return (matches.join(words, KEY).join(source, ["from_id", "from_content"])
             .select(*KEY, _extended(F.col("words"), F.col("from_words"), F.col("places")).alias("runs"))
-            .groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias("runs")))
+            .union(lines).groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without passages that an earlier place in the corpus has too.
-
-    Earlier means a smaller ``doc_id``, or further up in the same text.  Every
-    row stays, with all its columns; a text that is one whole repeat becomes
-    empty, and ``n_chars`` follows the text.  Rows without id or text stay as
-    they are, and rows that repeat with id and text are changed alike.
-    Passages of fewer than MATCH_WORDS words stay, and those of fewer than
-    WINDOW_WORDS may; case makes no difference.
+    """``docs`` without lines and passages that an earlier place in the corpus has too.
+
+    Earlier means a smaller ``doc_id`` (null last), or further up in the same
+    text.  Every row stays, with all its columns; a text that is one whole
+    repeat becomes empty, and ``n_chars`` follows the text.  Null texts stay,
+    and rows that repeat with id and text are changed alike.  Lines of fewer
+    than LINE_WORDS words and other passages of fewer than MATCH_WORDS stay,
+    and passages of fewer than WINDOW_WORDS may; case and white space make no
+    difference.
     """
-    runs = repeated_runs(docs).select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"),
-                                      F.col("runs").alias("_runs"))
-    joined = docs.join(runs, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_content")), "left")
-    joined = joined.withColumn("_cut", _without(F.when(F.col("_runs").isNotNull(), F.col("text")), F.col("_runs")))
-    changed = {"text": F.coalesce("_cut", "text")}
+    joined = _keyed(docs).join(repeated_runs(docs), KEY, "left")
+    cut = joined.select("row", _without(F.when(F.col("runs").isNotNull(), F.col("row.text")), F.col("runs")).alias("cut"))
+    changed = {"text": F.coalesce("cut", "row.text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("_cut").cast("long"))
-    return joined.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+        changed["n_chars"] = F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(F.length("cut").cast("long"))
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,7 +138,7 @@ def test_later_passages_are_removed(spark):
     assert cleaned.columns == docs.columns and cleaned.count() == len(rows)
     got = {(r.doc_id, r.text): r.n_chars for r in cleaned.collect()}
     assert (1, rows[0][1]) in got and (2, f"{own[2]}\n{own[3]}") in got
-    assert (3, "") in got and got[3, ""] == 0 and (4, None) in got and (None, passage) in got
+    assert (3, "") in got and got[3, ""] == 0 and (4, None) in got and (None, "") in got
     assert (6, f"{one_line}\n{own[4]}\n") in got and (7, rows[6][1]) in got and (7, "short. short.") in got
 
 
@@ -152,6 +152,36 @@ def test_passages_inside_sentences_are_removed(spark):
     assert got == {1: rows[0][1], 2: f"{own[2]} {own[3]}", 3: f"{own[4]} {own[5]}", 4: "again "}
 
 
+def test_a_footer_stays_on_the_first_page(spark):
+    rng = np.random.default_rng(17)
+    footer, short = "All rights reserved by the makers of this page.", "Read more"
+    pages = [f"{sentence(rng, 30)}\n{short}\n{footer}\n{sentence(rng, 12)}" for _ in range(50)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeats(table(spark, list(enumerate(pages)))).collect()}
+    assert got == {i: p if i == 0 else p.replace(footer + "\n", "") for i, p in enumerate(pages)}
+
+
+def test_no_long_passage_is_left_twice_and_nothing_else_is_lost(spark):
+    """Against a search through all runs of words in plain Python, on texts made of shared pieces."""
+    rng = np.random.default_rng(18)
+    pieces = [" ".join(rng.choice(WORDS, int(n))) for n in rng.integers(3, 130, 40)]
+    rows = [(i, " ".join(f"{rng.choice(pieces)}{rng.choice([chr(10), ' '])}{sentence(rng, int(rng.integers(1, 25)))}"
+                         for _ in range(4))) for i in range(60)] + [(99, "over and over " * 400)]
+    before = {i: t.lower().split() for i, t in rows}
+    after = {r.doc_id: r.text.lower().split() for r in line_dedup.remove_repeats(table(spark, rows)).collect()}
+    seen, kept = set(), set()
+    for i in sorted(before):
+        runs = [tuple(before[i][k:k + 50]) for k in range(len(before[i]) - 49)]
+        left = [tuple(after[i][k:k + 50]) for k in range(len(after[i]) - 49)]
+        assert not seen & set(left) and len(left) == len(set(left))
+        seen |= set(runs)
+    # Every run of eight words is still somewhere, but for those over the edge of a removed passage.
+    kept = {tuple(t[k:k + 8]) for t in after.values() for k in range(len(t) - 7)}
+    for piece in pieces:
+        words = piece.lower().split()
+        if any(piece in t for _, t in rows):
+            assert all(tuple(words[k:k + 8]) in kept for k in range(len(words) - 7))
+
+
 def test_items_inside_long_documents_are_found(spark):
     rng = np.random.default_rng(10)
     items = [(i, " ".join(rng.choice(WORDS, n))) for i, n in enumerate((6, 14, 20, 33, 59, 150))] + [(None, "x"), (8, None)]
