@@ -279,9 +279,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     It is the one with the smallest id; documents without id come last, and
     equal ids are told apart by their texts.
     """
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "content", "text_hash")
-    kept = (_classes(docs).groupBy("root").agg(F.min(order).alias("_kept"))
-            .select(F.col("_kept.doc_id").alias("_id"), F.col("_kept.text_hash").alias("_hash")))
-    return (docs.withColumn("_text", F.xxhash64("text"))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")))
-            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "content", "text_hash")
+    kept = _classes(docs).groupBy("root").agg(F.min(order).alias("kept")).select(F.struct("kept.missing", "kept.doc_id", "kept.text_hash").alias("kept"))
+    own = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return (docs.select(own.alias("own"), F.struct(*docs.columns).alias("row"))
+            .join(kept, F.col("own").eqNullSafe(F.col("kept"))).dropDuplicates(["own"]).select("row.*"))
