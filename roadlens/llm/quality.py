@@ -63,7 +63,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Forest
         return pa.array([statistics(text) for chunk in chunks(texts) for text in chunk],
                         pa.list_(pa.float64()))
 
-    found = (docs.select("doc_id", "text").join(chosen, "doc_id")
+    # At most ``most`` small rows, so texts needn't be shuffled to find theirs.
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select("doc_id", "quality", measured(F.col("text")).alias("row")).toPandas()
              .sort_values(["doc_id", "quality"]))
     rows = np.array(found["row"].tolist()) if len(found) else np.zeros((0, 1))

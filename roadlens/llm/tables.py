@@ -16,9 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under the cluster's shared ``spark.checkpoint.dir``.
 
-    A session without that setting (a test, a laptop) gets a temporary folder.
+    Only a local session may do without that setting and gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     root = root or tempfile.mkdtemp(prefix="roadlens-llm-")
     return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
 

@@ -174,3 +174,32 @@ def test_notices_are_found_in_tables_of_any_size(spark, rows):
                                      F.when(F.col("id") % 50 == 0, header).otherwise("the sum of two").alias("text"))
     found = licenses.scan(files).groupBy("license").count().collect()
     assert {r.license: r["count"] for r in found} == {"MIT": rows // 50, None: rows - rows // 50}
+
+
+GNU = """// This {0} is free software; you can redistribute it and/or
+// modify it under the terms of the GNU {1}General Public
+// License as published by the Free Software Foundation; either
+// version {2} of the License, or (at your option) any later version.
+"""
+BSD = """Copyright (c) 2020, Jane Doe
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+
+
+def test_usual_headers_tags_and_denials(spark):
+    """The names and projects in these files are made up."""
+    cases = [(GNU.format("program", "", "3"), "GPL-3.0"), (GNU.format("program", "", "2"), "GPL-2.0"),
+             (GNU.format("library", "Lesser ", "2.1"), "LGPL-2.1"), (GNU.format("library", "Lesser ", "3"), "LGPL-3.0"),
+             ("/* SPDX-License-Identifier: MIT */ int x;", "MIT"),
+             ("# SPDX-License-Identifier: Apache-2.0 OR MIT\n", "Apache-2.0 OR MIT"), (BSD, "BSD-2-Clause"),
+             (BSD + "3. Neither the name of the holder may be used to endorse or\npromote products.", "BSD-3-Clause"),
+             ("This is not released under the MIT License", None), ("It isn't licensed under the Apache License, Version 2.0.", None),
+             ("It is not for sale.\nReleased under the MIT License", "MIT"), ("Permission was denied by the library.", None)]
+    files = [(f"src{i}/a.c", f"int before;\n{text}\nint after;", "x") for i, (text, _) in enumerate(cases)]
+    files += [(f"lib{i}/LICENSE", text, "x") for i, (text, _) in enumerate(cases)]
+    found = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string, _m string")).collect()}
+    for i, (_, license) in enumerate(cases):
+        assert (found[f"src{i}/a.c"], found[f"lib{i}/LICENSE"]) == (license, license), i
