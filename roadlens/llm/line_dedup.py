@@ -48,10 +48,14 @@ def fingerprints(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def whole_lines(texts: Words, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lines of at least LINE_WORDS words: the word each begins with, its words, and its hash."""
+    """Lines of LINE_WORDS words or more: the word each begins with, its number of words, and its hash.
+
+    Those of WINDOW_WORDS or more are left out, as a run inside them is a fingerprint.
+    """
     ends = np.searchsorted(texts.begin, np.flatnonzero(texts.data == ord("\n")))
     begins = np.concatenate([[0], ends[:-1]])
-    begins, ends = (edges[ends - begins >= LINE_WORDS] for edges in (begins, ends))
+    short = (ends - begins >= LINE_WORDS) & (ends - begins < WINDOW_WORDS)
+    begins, ends = begins[short], ends[short]
     # Told apart from the hashes of runs.
     return begins, ends - begins, ~run_hashes(words, begins, ends)
 
