@@ -172,8 +172,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     lines = later.where("from_id is null").select(*KEY, F.transform("places", lambda p: F.struct(
         p["word"].alias("begin"), (p["word"] + p["line"]).alias("end"))).alias("runs"))
     matches = later.where("from_id is not null")
-    matched = matches.select(*KEY).union(matches.select("from_id", "from_content")).distinct()
-    words = stored(texts.join(matched, KEY, "left_semi").select(*KEY, _words(F.col("text")).alias("words"))
+    # Sorted and merged at every size, so that a small corpus shows what a large one needs.
+    matched = stored(matches.select(*KEY).union(matches.select("from_id", "from_content")).distinct())
+    words = stored(texts.join(matched.hint("merge"), KEY, "left_semi").select(*KEY, _words(F.col("text")).alias("words"))
                    .dropDuplicates(KEY))
     source = words.select(F.col("doc_id").alias("from_id"), F.col("content").alias("from_content"),
                           F.col("words").alias("from_words"))
@@ -193,7 +194,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and passages of fewer than WINDOW_WORDS may; case and white space make no
     difference.
     """
-    joined = _keyed(docs).join(repeated_runs(docs), KEY, "left")
+    joined = _keyed(docs).join(stored(repeated_runs(docs)).hint("merge"), KEY, "left")
     cut = joined.select("row", _without(F.when(F.col("runs").isNotNull(), F.col("row.text")), F.col("runs")).alias("cut"))
     changed = {"text": F.coalesce("cut", "row.text")}
     if "n_chars" in docs.columns:
