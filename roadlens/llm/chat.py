@@ -13,6 +13,8 @@ import hashlib
 import json
 import re
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,7 +28,10 @@ FORMATTED = "layout string, text string, loss array<struct<begin: int, end: int>
 
 @dataclass(frozen=True)
 class Layout:
-    """Turns in the list ``turns`` with fields for role and text, or one turn for each of ``fields``."""
+    """Turns in the list ``turns`` with fields for role and text, or turns made of ``fields``.
+
+    Neighbouring fields of one role make one turn, with a blank line between those that aren't empty.
+    """
 
     name: str
     turns: str = ""
@@ -42,7 +47,8 @@ class Layout:
 
     def read(self, record: dict) -> list[tuple[str, str]]:
         if not self.turns:
-            return [(role, _text(record[field])) for role, field in self.fields]
+            return [(role, "\n\n".join(filter(None, (_text(record[field]) for _, field in fields))))
+                    for role, fields in groupby(self.fields, itemgetter(0))]
         return [(ROLES.get(role := _text(turn.get(self.role)), role), _text(turn.get(self.text)))
                 for turn in record[self.turns]]
 
@@ -51,7 +57,7 @@ class Layout:
 LAYOUTS = (
     Layout("messages", "messages", "role", "content"),
     Layout("from_value", "conversations", "from", "value"),
-    Layout("instruction_input", fields=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout("instruction_input", fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
     Layout("instruction", fields=(("user", "instruction"), ("assistant", "output"))),
     Layout("prompt_response", fields=(("user", "prompt"), ("assistant", "response"))),
     Layout("prompt_completion", fields=(("user", "prompt"), ("assistant", "completion"))),

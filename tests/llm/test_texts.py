@@ -46,6 +46,7 @@ def test_bpe_decodes_broken_utf8_with_a_replacement(spark, vocabulary):
     ({"conversations": [{"from": "human", "value": ODD[7]}, {"from": "gpt", "value": ODD[7]}]}, "from_value"),
     ({"prompt": ODD[7], "response": ODD[7], "more": {"id": 3}}, "prompt_response"),
     ({"instruction": ODD[7], "output": ODD[7]}, "instruction"),
+    ({"instruction": ODD[7], "input": "", "output": ODD[7]}, "instruction_input"),
 ])
 def test_chat_layouts_read_back_unchanged(spark, record, layout):
     found = (spark.createDataFrame([(json.dumps(record),)], "record string")
@@ -57,6 +58,12 @@ def test_chat_layouts_read_back_unchanged(spark, record, layout):
     assert row.learned == ODD[7]
 
 
+def test_an_instruction_and_its_input_are_one_turn():
+    layout = next(x for x in chat.LAYOUTS if x.name == "instruction_input")
+    record = {"instruction": "Translate.", "input": "Guten Tag", "output": "Good day"}      # made up
+    assert layout.read(record) == [("user", "Translate.\n\nGuten Tag"), ("assistant", "Good day")]
+
+
 def test_chat_records_without_a_layout_are_null(spark):
     rows = spark.createDataFrame([(None,), ("",), ("[1]",), ("{",), ('{"a": 1}',)], "record string")
     assert {r[0] for r in rows.select(chat.format_records(F.col("record")).getField("text")).collect()} == {None}
