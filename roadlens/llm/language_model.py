@@ -1,17 +1,21 @@
-"""An interpolated, modified Kneser-Ney bigram model counted in Spark.
+"""An interpolated, modified Kneser-Ney n-gram model counted in Spark.
 
-Counts are kept as sorted arrays of word hashes and word pairs in the shared
-folder.  Workers memory-map them, so a model may be larger than any executor's
-memory.  Words are numbered in order of their hash; the top bits of the hash
-name the bucket (one set of files) that holds a word and all pairs it begins.
+Every n-gram is known by a 64-bit hash, whose top bits name the bucket that
+holds it, so even the n-grams of one very common word spread over all buckets.
+Buckets are sorted arrays in the shared folder.  Workers memory-map them, so a
+model may be larger than any executor's memory.
+
+The longest n-grams count how often they occur.  Shorter ones count how many
+different words precede them, which follows from the n-grams one word longer.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -20,12 +24,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table, shared_folder
-from .words import chunks, mixed, word_hashes
+from .words import BASE, chunks, mixed, word_hashes
 
+ORDER = 3                                   # words in the longest n-grams
 END = mixed(np.array([1], np.uint64))[0]    # the token after a text's last word
-HELD_PAIRS = 1_500_000                      # pairs a task adds up before it sends them on
+HELD_TOKENS = 1_500_000                     # tokens whose n-grams a task adds up before it sends them on
 SMOOTHING = 0.1                             # added to every count of the plain unigram baseline
 
+# What is kept of an n-gram: how often it occurs; its count in the model; and the n-grams that it begins,
+# their counts' sum and how many have the counts 1, 2, and 3 or more.
+FOLLOWED = ["total", "one", "two", "more"]
+FIELDS = ["occurs", "count", *FOLLOWED]
+
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, END after each text; and each text's token count."""
@@ -33,12 +43,30 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, np.cumsum(sizes), END), sizes + 1
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys and the sum of each one's counts."""
+def windows(hashes: np.ndarray, sizes: np.ndarray, order: int) -> list[np.ndarray]:
+    """For every token the ``order - 1`` before it and itself; before a text there are ENDs."""
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return [np.where(place < back, END, np.roll(hashes, back)) for back in range(order - 1, -1, -1)]
+
+
+def gram_keys(words: list[np.ndarray]) -> np.ndarray:
+    """Hashes of n-grams, given their first words, their second words and so on."""
+    keys = words[0]
+    for word in words[1:]:
+        keys = mixed(keys * BASE + word)
+    return keys
+
+
+def summed(words: list[np.ndarray], fields: dict[str, np.ndarray]) -> tuple:
+    """Sorted keys of the distinct n-grams, their words, and the sums of their fields."""
+    keys = gram_keys(words)
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    if not len(first):
+        return keys, words, fields
+    return (keys[first], [w[order[first]] for w in words],
+            {name: np.add.reduceat(values[order], first) for name, values in fields.items()})
 
 
 def _save(folder: str, name: str, values: np.ndarray) -> None:
@@ -49,93 +77,64 @@ def _save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(partial, f"{folder}/{name}.npy")
 
 
+@lru_cache(maxsize=10_000)
+def _mapped(path: str) -> np.ndarray:
+    return np.load(path, mmap_mode="r")
+
+
 @dataclass
 class Model:
     """Where the arrays lie, and the figures that hold for the whole corpus."""
 
     folder: str
-    bits: int                               # a word's bucket is its hash's top bits
-    offsets: np.ndarray                     # number of each bucket's first word; all words at the end
-    n_tokens: int = 0
-    pair_discounts: np.ndarray | None = None    # for counts 0, 1, 2, and 3 or more
-    word_discounts: np.ndarray | None = None
-    n_pairs: int = 0                        # distinct word pairs
-
-    def part(self, name: str, bucket: int) -> np.ndarray:
-        return np.load(f"{self.folder}/{name}-{bucket}.npy", mmap_mode="r")
-
-    def _runs(self, buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """Each bucket with words, and the slice of the sorted ``buckets`` that names it."""
+    bits: int                       # an n-gram's bucket is its hash's top bits
+    order: int
+    filled: np.ndarray              # whether n-grams of a length (from 1) have a bucket
+    discounts: list[np.ndarray]     # for each length, for counts 0, 1, 2, and 3 or more
+    n_tokens: int
+    n_words: int                    # distinct ones
+    n_pairs: int                    # sum of the words' counts
+    spare: float                    # share of it that the words' discounts free
+
+    def of(self, keys: np.ndarray, length: int, names: list[str]) -> np.ndarray:
+        """Fields ``names`` of each n-gram, a row for each field; 0 for n-grams not seen."""
+        keys, place = np.unique(keys, return_inverse=True)
+        buckets = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        found = np.zeros((len(names), len(keys)))
         for bucket in np.unique(buckets):
-            if self.offsets[bucket] < self.offsets[bucket + 1]:
-                yield int(bucket), slice(*np.searchsorted(buckets, [bucket, bucket + 1]))
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Each sorted hash's word number, -1 for words that the model has not seen."""
-        found = np.full(len(hashes), -1)
-        for bucket, run in self._runs((hashes >> np.uint64(64 - self.bits)).astype(np.int64)):
-            words = self.part("words", bucket)
-            at = np.minimum(np.searchsorted(words, hashes[run]), len(words) - 1)
-            found[run] = np.where(words[at] == hashes[run], at + self.offsets[bucket], -1)
-        return found
-
-    def of_words(self, name: str, numbers: np.ndarray) -> np.ndarray:
-        """Rows of a per-word array for sorted word numbers (none negative)."""
-        rows = []
-        for bucket, run in self._runs(np.searchsorted(self.offsets, numbers, "right") - 1):
-            rows.append(self.part(name, bucket)[numbers[run] - self.offsets[bucket]])
-        return np.concatenate(rows) if rows else np.zeros(0)
-
-    def of_pairs(self, pairs: np.ndarray) -> np.ndarray:
-        """Counts of sorted pairs, 0 for unseen ones."""
-        counts = np.zeros(len(pairs))
-        for bucket, run in self._runs(np.searchsorted(self.offsets, pairs >> 32, "right") - 1):
-            known = self.part("pairs", bucket)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, pairs[run]), len(known) - 1)
-                counts[run] = np.where(known[at] == pairs[run],
-                                       self.part("pair_counts", bucket)[at], 0)
-        return counts
+            if self.filled[length - 1, bucket]:
+                run = slice(*np.searchsorted(buckets, [bucket, bucket + 1]))
+                end = f"{length}-{bucket}.npy"
+                known = _mapped(f"{self.folder}/keys-{end}")
+                at = np.minimum(np.searchsorted(known, keys[run]), len(known) - 1)
+                seen = known[at] == keys[run]
+                for row, name in zip(found, names):
+                    row[run] = np.where(seen, _mapped(f"{self.folder}/{name}-{end}")[at], 0)
+        return found[:, place]
 
     def score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
         """Token counts and log10 probabilities of each text."""
         hashes, sizes = tokens(texts)
-        words, place = np.unique(hashes, return_inverse=True)
-        numbers = self.numbers(words)
-        known = numbers >= 0
-        vocabulary = int(self.offsets[-1])
-
-        counts, preceding, followers = np.zeros(len(words)), np.zeros(len(words)), np.zeros((len(words), 4))
-        if known.any():
-            counts[known] = self.of_words("counts", numbers[known])
-            preceding[known] = self.of_words("preceding", numbers[known])
-            followers[known] = self.of_words("followers", numbers[known])
-        base = np.log10((counts + SMOOTHING) / (self.n_tokens + SMOOTHING * (vocabulary + 1)))
-
-        # Words by how many different words they follow; what is discounted goes to all alike.
-        cut = self.word_discounts[np.minimum(preceding, 3).astype(int)]
-        spare = self.word_discounts[-1] if self.n_pairs == 0 else self.spare_words
-        single = (preceding - cut) / max(self.n_pairs, 1) + spare / (vocabulary + 1)
+        words = windows(hashes, sizes, self.order)
+        occurs, count = self.of(hashes, 1, ["occurs", "count"])
+        base = np.log10((occurs + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.n_words + 1)))
+
+        # What the discounts free goes to all words alike, and one unknown word.
+        cut = self.discounts[0][np.minimum(count, 3).astype(int)]
+        chance = (count - cut) / max(self.n_pairs, 1) + self.spare / (self.n_words + 1)
+        for length in range(2, self.order + 1):
+            discounts = self.discounts[length - 1]
+            total, *followers = self.of(gram_keys(words[-length:-1]), length - 1, FOLLOWED)
+            count, = self.of(gram_keys(words[-length:]), length, ["count"])
+            cut = discounts[np.minimum(count, 3).astype(int)]
+            freed = np.where(total > 0, discounts[1:] @ np.array(followers), 1)
+            chance = (count - cut + freed * chance) / np.maximum(total, 1)
 
         starts = np.cumsum(sizes) - sizes
-        before = np.empty_like(place)
-        before[1:] = place[:-1]
-        before[starts] = np.searchsorted(words, END)
-        both = known[before] & known[place]
-        pairs, pair_place = np.unique(numbers[before[both]] << 32 | numbers[place[both]],
-                                      return_inverse=True)
-        seen = np.zeros(len(place))
-        seen[both] = self.of_pairs(pairs)[pair_place]
-        total = np.maximum(followers[:, 0], 1)
-        left_over = np.where(followers[:, 0] > 0, followers[:, 1:] @ self.pair_discounts[1:] / total, 1)
-        cut = self.pair_discounts[np.minimum(seen, 3).astype(int)]
-        chance = (seen - cut) / total[before] + left_over[before] * single[place]
-        return {"n_tokens": sizes, "n_known": np.add.reduceat((counts[place] > 0).astype(int), starts),
-                "base_score": np.add.reduceat(base[place], starts),
+        return {"n_tokens": sizes, "n_known": np.add.reduceat((occurs > 0).astype(int), starts),
+                "base_score": np.add.reduceat(base, starts),
                 "score": np.add.reduceat(np.log10(chance), starts)}
 
-    spare_words: float = 1.0                # share that the word discounts free
-
 
 def discounts(seen: np.ndarray) -> np.ndarray:
     """Discounts for counts 0, 1, 2 and 3 or more, from how many have count 1, 2, 3 and 4.
@@ -149,111 +148,88 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.array([0, *np.clip(found, 0.05, [0.95, 1.95, 2.95])])
 
 
-def _count_words(bits: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                words, counts = np.unique(tokens(chunk)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((words >> np.uint64(64 - bits)).astype(np.int32)),
-                     pa.array(words.view(np.int64)), pa.array(counts)], ["bucket", "word", "n"])
-    return count
+def _schema(length: int, fields: list[str]) -> str:
+    return ", ".join(["bucket int", *(f"w{i} long" for i in range(length)), *(f"{name} long" for name in fields)])
+
 
+def _rows(words: list[np.ndarray], fields: dict[str, np.ndarray], bits: int) -> pa.Table:
+    """Distinct n-grams with their buckets, for the next shuffle."""
+    keys, words, fields = summed(words, fields)
+    return pa.table({"bucket": (keys >> np.uint64(64 - bits)).astype(np.int32),
+                     **{f"w{i}": word.view(np.int64) for i, word in enumerate(words)}, **fields})
 
-def _count_pairs(model: Model):
-    def sent(keys: list, counts: list) -> pa.RecordBatch:
-        pairs, n = summed(np.concatenate(keys), np.concatenate(counts))
-        bucket = np.searchsorted(model.offsets, pairs >> 32, "right") - 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(bucket.astype(np.int32)), pa.array(pairs), pa.array(n.astype(np.int32))],
-            ["bucket", "pair", "n"])
+
+def _count_grams(order: int, bits: int) -> Callable:
+    """Partial counts of the longest n-grams."""
+    def sent(held: list) -> Iterator[pa.RecordBatch]:
+        words = [np.concatenate(column) for column in zip(*held)]
+        return iter(_rows(words, {"occurs": np.ones(len(words[0]), np.int64)}, bits).to_batches())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, held = [], [], 0
+        held, size = [], 0
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                hashes, sizes = tokens(chunk)
-                words, place = np.unique(hashes, return_inverse=True)
-                numbers = model.numbers(words)[place]
-                before = np.concatenate([[0], numbers[:-1]])
-                before[np.cumsum(sizes) - sizes] = numbers[sizes[0] - 1]
-                pairs, n = np.unique(before << 32 | numbers, return_counts=True)
-                keys.append(pairs)
-                counts.append(n)
-                held += len(pairs)
-                if held >= HELD_PAIRS:
-                    yield sent(keys, counts)
-                    keys, counts, held = [], [], 0
-        if keys:
-            yield sent(keys, counts)
+                held.append(windows(*tokens(chunk), order))
+                size += len(held[-1][0])
+                if size >= HELD_TOKENS:
+                    yield from sent(held)
+                    held, size = [], 0
+        if held:
+            yield from sent(held)
     return count
 
 
-def fit(texts: DataFrame, folder: str) -> Model:
-    """Count the words and word pairs of the column ``text`` and write the model to ``folder``.
-
-    ``folder`` must be one that all executors reach as a file path.  An empty
-    table gives a model that finds every word equally unlikely.
+def _save_grams(folder: str, length: int, order: int, bits: int) -> Callable:
+    """Write a bucket of n-grams; return what it adds to the n-grams one word shorter."""
+    def save(key: tuple, rows: pa.Table) -> pa.Table:
+        end = f"{length}-{key[0].as_py()}"
+        names = FIELDS if length < order else ["occurs"]
+        keys, words, fields = summed([rows[f"w{i}"].to_numpy().view(np.uint64) for i in range(length)],
+                                     {name: rows[name].to_numpy() for name in names})
+        count = fields.setdefault("count", fields["occurs"])
+        _save(folder, f"keys-{end}", keys)
+        for name in fields.keys() - ({"occurs"} if length > 1 else set()):
+            _save(folder, f"{name}-{end}", fields[name].astype(np.min_scalar_type(fields[name].max())))
+        _save(folder, f"sums-{end}", np.array([*((count == n).sum() for n in (1, 2, 3, 4)), (count > 2).sum(),
+                                               (count > 0).sum(), count.sum(), fields["occurs"].sum()]))
+        if length == 1:
+            return pa.table({"bucket": pa.array([], pa.int32()), **{name: pa.array([], pa.int64()) for name in FIELDS}})
+        seen = count > 0        # others only begin n-grams
+        count, none = count[seen], np.zeros(seen.sum(), np.int64)
+        last = [fields["occurs"][seen], none + 1, none, none, none, none]
+        first = [none, none, count, *((kept).astype(np.int64) for kept in (count == 1, count == 2, count > 2))]
+        return _rows([np.concatenate([b[seen], a[seen]]) for a, b in zip(words, words[1:])],
+                     {name: np.concatenate(both) for name, *both in zip(FIELDS, last, first)}, bits)
+    return save
+
+
+def fit(texts: DataFrame, folder: str, order: int = ORDER) -> Model:
+    """Count the n-grams of the column ``text``, up to ``order`` (2 or more) words, and write the model to ``folder``.
+
+    ``folder`` must be one that the driver and all executors reach as a file
+    path.  An empty table gives a model that finds every word equally likely.
     """
     url = urlparse(folder)
     if url.scheme not in ("", "file"):
         raise ValueError(f"workers can't memory-map files under {folder}")
     os.makedirs(path := url.path)
-    spark = texts.sparkSession
-    bits = max(1, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    texts = texts.select("text")
-
-    def save_words(key: tuple, rows: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        words, counts = summed(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy())
-        _save(path, f"words-{bucket}", words)
-        _save(path, f"counts-{bucket}", counts)
-        return pa.table({"bucket": [bucket], "words": [len(words)], "tokens": [int(counts.sum())]})
-
-    found = (texts.mapInArrow(_count_words(bits), "bucket int, word long, n long")
-             .groupBy("bucket").applyInArrow(save_words, "bucket long, words long, tokens long").collect())
-    sizes = np.zeros(1 << bits, np.int64)
-    sizes[[r.bucket for r in found]] = [r.words for r in found]
-    model = Model(path, bits, np.concatenate([[0], np.cumsum(sizes)]), sum(r.tokens for r in found))
-
-    def save_pairs(key: tuple, rows: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        pairs, counts = summed(rows["pair"].to_numpy(), rows["n"].to_numpy())
-        _save(path, f"pairs-{bucket}", pairs)
-        _save(path, f"pair_counts-{bucket}", counts.astype(np.int32))
-        first = (pairs >> 32) - model.offsets[bucket]
-        size = int(model.offsets[bucket + 1] - model.offsets[bucket])
-        of = [np.bincount(first, counts, size)]
-        of += [np.bincount(first[kept], minlength=size)
-               for kept in (counts == 1, counts == 2, counts >= 3)]
-        _save(path, f"followers-{bucket}", np.stack(of, 1).astype(np.float32))
-        seconds, n = np.unique(pairs & 0xFFFFFFFF, return_counts=True)
-        # One row without a word carries how many pairs have the counts 1 to 4.
-        return pa.table({"bucket": np.concatenate([np.searchsorted(model.offsets, seconds, "right") - 1,
-                                                   [-1, -1, -1, -1]]).astype(np.int32),
-                         "word": np.concatenate([seconds, [1, 2, 3, 4]]),
-                         "n": np.concatenate([n, [(counts == k).sum() for k in (1, 2, 3, 4)]]).astype(np.int32)})
-
-    def save_preceding(key: tuple, rows: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        words, n = summed(rows["word"].to_numpy(), rows["n"].to_numpy())
-        if bucket >= 0:
-            size = int(model.offsets[bucket + 1] - model.offsets[bucket])
-            _save(path, f"preceding-{bucket}",
-                  np.bincount(words - model.offsets[bucket], n, size).astype(np.float32))
-            n = np.array([(n == 1).sum(), (n == 2).sum(), (n == 3).sum(), (n == 4).sum(), n.sum(), (n > 2).sum()])
-        return pa.table({"bucket": [bucket], "n": [n.tolist()]})
-
-    found = (texts.mapInArrow(_count_pairs(model), "bucket int, pair long, n int")
-             .groupBy("bucket").applyInArrow(save_pairs, "bucket int, word long, n int")
-             .groupBy("bucket").applyInArrow(save_preceding, "bucket long, n array<long>").collect())
-    of_pairs = np.array(next((r.n for r in found if r.bucket < 0), [0] * 4), float)
-    of_words = np.sum([np.zeros(6), *(r.n for r in found if r.bucket >= 0)], axis=0)
-    model.pair_discounts, model.word_discounts = discounts(of_pairs), discounts(of_words[:4])
-    model.n_pairs = int(of_words[4])
-    if model.n_pairs:
-        model.spare_words = float(of_words[[0, 1, 5]] @ model.word_discounts[1:] / model.n_pairs)
-    return model
+    # Several buckets for each shuffle partition, since a worker holds one bucket at a time.
+    bits = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    rows = texts.select("text").mapInArrow(_count_grams(order, bits), _schema(order, ["occurs"]))
+    for length in range(order, 0, -1):
+        rows = rows.groupBy("bucket").applyInArrow(_save_grams(path, length, order, bits), _schema(length - 1, FIELDS))
+    rows.collect()      # no rows: the buckets are written
+
+    filled, sums = np.zeros((order, 1 << bits), bool), np.zeros((order, 8), np.int64)
+    for name in os.listdir(path):
+        if name.startswith("sums-") and name.endswith(".npy"):
+            length, bucket = map(int, name[5:-4].split("-"))
+            filled[length - 1, bucket] = True
+            sums[length - 1] += np.load(f"{path}/{name}")
+    cuts = [discounts(of[:4].astype(float)) for of in sums]
+    n_words, n_pairs, n_tokens = (int(n) for n in sums[0, 5:])
+    spare = float(sums[0, [0, 1, 4]] @ cuts[0][1:] / n_pairs) if n_pairs else 1.0
+    return Model(path, bits, order, filled, cuts, n_tokens, n_words, n_pairs, spare)
 
 
 def scored(text: Column, model: Model) -> Column:

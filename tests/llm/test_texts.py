@@ -117,6 +117,40 @@ def test_language_model_is_a_probability_and_beats_the_baseline(spark, scratch):
     assert all(np.isfinite(r.s.score) for r in rows)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_plain_counting(spark, scratch, order):
+    rng = np.random.default_rng(order)
+    corpus = [" ".join(rng.choice(list("aabbcdefghijk"), rng.integers(0, 30))) for _ in range(80)] + ["a b c"] * 5
+    grams = {order: Counter()}
+    for text in corpus:
+        line = ["."] * (order - 1) + text.split() + ["."]
+        grams[order].update(tuple(line[i:i + order]) for i in range(len(line) - order + 1))
+    for length in range(order - 1, 0, -1):
+        grams[length] = Counter(gram[1:] for gram in grams[length + 1])
+    cuts = {length: language_model.discounts(np.array([list(found.values()).count(n) for n in (1, 2, 3, 4)], float))
+            for length, found in grams.items()}
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(grams[1]) + 1)
+        found, cut = grams[len(gram)], cuts[len(gram)]
+        beside = [n for other, n in found.items() if other[:-1] == gram[:-1]]
+        if not beside:
+            return chance(gram[1:])
+        freed = sum(cut[min(n, 3)] for n in beside)
+        return (found[gram] - cut[min(found[gram], 3)] + freed * chance(gram[1:])) / sum(beside)
+
+    model = language_model.fit(texts(spark, corpus).repartition(5), f"{scratch}/model", order)
+    asked = ["", "a", "a b c", "k unseen a b", *corpus[:5]]
+    wanted = []
+    for text in asked:
+        line = ["."] * (order - 1) + text.split() + ["."]
+        wanted.append(sum(np.log10(chance(tuple(line[i:i + order]))) for i in range(len(line) - order + 1)))
+    np.testing.assert_allclose(model.score([t.encode() for t in asked])["score"], wanted, rtol=1e-9)
+    assert model.n_tokens == sum(len(t.split()) + 1 for t in corpus)
+    assert sum(chance(("a",) * (order - 1) + (w,)) for w in [*(g[0] for g in grams[1]), "unseen"]) == pytest.approx(1)
+
+
 def test_language_model_without_texts(spark, scratch):
     model = language_model.fit(texts(spark, ODD).limit(0), f"{scratch}/model")
     found = model.score([b"", b"a b"])
