@@ -133,3 +133,17 @@ def test_forest_saves_and_reloads_identically(spark, scratch):
     pairs = models.feature_importances(fitted, k=100)
     assert {n for n, _ in pairs} <= set(prep.feature_names())
     assert math.isclose(sum(v for _, v in pairs), 1.0, rel_tol=1e-9)
+
+
+def test_regression_forest_beats_the_mean_and_ignores_the_file_layout(spark):
+    train, test = _table(spark, n=600, seed=1), _table(spark, n=300, seed=2)
+    prep = feat.fit_prep(train)
+    found = []
+    for rows in (train.coalesce(1), train.repartition(7)):
+        fitted = models.fit_random_forest_regressor(rows, prep, trees=30, depth=5)
+        scored = fitted.score(test).select("City", "Date", "AccidentCount", "prediction").collect()
+        found.append(sorted((r.City, r.Date, r.AccidentCount, r.prediction) for r in scored))
+    assert found[0] == found[1]
+    actual, predicted = np.array([r[2:] for r in found[0]]).T
+    mean = np.mean([r.AccidentCount for r in train.collect()])
+    assert np.mean((predicted - actual) ** 2) < 0.95 * np.mean((mean - actual) ** 2)
