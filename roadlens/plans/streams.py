@@ -1,7 +1,8 @@
 """Streaming jobs over the incident reports of an input folder.
 
-The folder's ``accidents`` table plays the landing zone: the jobs read it as a
-file stream, so new files matching the pattern are picked up by later runs.
+The folder's ``accidents`` table, one file or a folder of files, plays the
+landing zone: the jobs read it as a file stream, so files that are added to it
+are picked up by later runs.
 Progress lives under the shared work folder; calling a job again resumes from
 its checkpoint instead of starting over.
 """
@@ -20,6 +21,11 @@ ARRIVALS = "accidents.parquet"
 DEDUPE_COLUMNS = ["ID", "Severity", "Start_Time", "End_Time", "City", "State", "Ingested_At"]
 
 
+def landing(folder: str) -> str:
+    """The accidents table as a path pattern, since a file stream takes a single file only by a pattern."""
+    return tables.table_path(folder, "accidents").removesuffix("t") + "[t]"
+
+
 def stream_city_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "stream_city_day_counts", folder)
     return incidents.city_day_counts(spark, folder, out, pattern=ARRIVALS)
@@ -41,9 +47,9 @@ def city_day_incremental(spark: SparkSession, folder: str) -> DataFrame:
     stations = tables.stations(spark, folder)
     weather = enrich.load_weather(tables.weather_daily(spark, folder), stations)
     holiday_dates = enrich.distinct_holidays(tables.holidays(spark, folder))
-    return incremental.maintain_city_day(spark, folder, out, stations, weather, holiday_dates,
+    return incremental.maintain_city_day(spark, landing(folder), out, stations, weather, holiday_dates,
                                          tables.demographics(spark, folder), city_day.FIRST_YEAR,
-                                         city_day.LAST_YEAR, pattern=ARRIVALS)
+                                         city_day.LAST_YEAR, pattern="*")
 
 
 # ---------------------------------------------------------------------------

@@ -1,8 +1,11 @@
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck_rows, rows
+from roadlens.plans import streams
 from roadlens.plans.streams import DEDUPE_COLUMNS, STREAM_CITY_DAY_COUNTS_SQL, STREAM_LATE_ARRIVALS_SQL
 from roadlens.plans.city_day import CITY_DAY_DATASET_SQL, city_day_features
 from roadlens.sources import tables
@@ -99,3 +102,20 @@ def test_a_small_batch_leaves_other_buckets_files(spark, sf0001, scratch):
     assert changed == [bucket] and sum(map(bool, before.values())) > 4
     whole = city_day_features(clean.load_accidents(acc.union(late), st, 2016, 2021), weather, hol)
     assert rows(out) == rows(whole)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, sf0001):
+    """The small tables, with accidents as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="roadlens-case-", dir="/tmp")
+    for name in tables.TABLES:
+        tables.read_table(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["city_day_incremental"])
+def test_streams_read_a_table_of_many_files(spark, sf0001, many_files, name):
+    job = getattr(streams, name)
+    key = ["ID", "Ingested_At"] if name == "stream_incident_dedupe" else "*"    # which copy is passed on is open
+    expected = rows(job(spark, sf0001).select(key))
+    assert expected and rows(job(spark, many_files).select(key)) == expected
