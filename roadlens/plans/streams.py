@@ -28,7 +28,7 @@ def landing(folder: str) -> str:
 
 def stream_city_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "stream_city_day_counts", folder)
-    return incidents.city_day_counts(spark, folder, out, pattern=ARRIVALS)
+    return incidents.city_day_counts(spark, landing(folder), out, pattern="*")
 
 
 def stream_incident_dedupe(spark: SparkSession, folder: str) -> DataFrame:
