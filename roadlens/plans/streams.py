@@ -33,7 +33,7 @@ def stream_city_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_incident_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "stream_incident_dedupe", folder)
-    return incidents.first_arrivals(spark, folder, out, DEDUPE_COLUMNS, pattern=ARRIVALS)
+    return incidents.first_arrivals(spark, landing(folder), out, DEDUPE_COLUMNS, pattern="*")
 
 
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
