@@ -17,7 +17,6 @@ from roadlens.session import work_path
 from roadlens.sources import tables
 from roadlens.streaming import incidents, incremental
 
-ARRIVALS = "accidents.parquet"
 DEDUPE_COLUMNS = ["ID", "Severity", "Start_Time", "End_Time", "City", "State", "Ingested_At"]
 
 
@@ -38,7 +37,7 @@ def stream_incident_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "stream_late_arrivals", folder)
-    return incidents.late_arrivals(spark, folder, out, pattern=ARRIVALS)
+    return incidents.late_arrivals(spark, landing(folder), out, pattern="*")
 
 
 def city_day_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,8 @@ def many_files(spark, sf0001):
     return folder
 
 
-@pytest.mark.parametrize("name", ["city_day_incremental", "stream_city_day_counts", "stream_incident_dedupe"])
+@pytest.mark.parametrize("name", ["city_day_incremental", "stream_city_day_counts", "stream_incident_dedupe",
+                                  "stream_late_arrivals"])
 def test_streams_read_a_table_of_many_files(spark, sf0001, many_files, name):
     job = getattr(streams, name)
     key = ["ID", "Ingested_At"] if name == "stream_incident_dedupe" else "*"    # which copy is passed on is open
