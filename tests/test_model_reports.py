@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from roadlens.operators import models
 from roadlens.plans import modeling
 
 
@@ -50,3 +51,9 @@ def test_regressor_errors_follow_from_their_predictions(spark, sf0001):
         error = F.col("AccidentCount") - F.col("prediction")
         mae, mse = scored.agg(F.avg(F.abs(error)), F.avg(error * error)).first()
         assert math.isclose(found[name].mae, mae) and math.isclose(found[name].rmse, math.sqrt(mse))
+
+
+def test_tasks_of_a_forest_hold_few_node_statistics(spark, sf0001):
+    train, _, prep = modeling._prep(spark, sf0001)
+    forest = models.fit_random_forest_regressor(train, prep, trees=2, depth=2).model.stages[-1]
+    assert forest.getMaxMemoryInMB() <= 256     # several tasks share an executor's heap
