@@ -57,3 +57,11 @@ def test_tasks_of_a_forest_hold_few_node_statistics(spark, sf0001):
     train, _, prep = modeling._prep(spark, sf0001)
     forest = models.fit_random_forest_regressor(train, prep, trees=2, depth=2).model.stages[-1]
     assert forest.getMaxMemoryInMB() <= 256     # several tasks share an executor's heap
+
+
+def test_training_partitions_grow_with_the_rows_alone(spark):
+    def dealt(rows, files):
+        return models.spread(spark.range(0, rows, 1, files)).rdd.getNumPartitions()
+
+    assert dealt(1_000, 1) == dealt(1_000, 40) == 8
+    assert dealt(1_000_000, 4) == 20
