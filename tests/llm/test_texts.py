@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from roadlens.llm import (boosted_trees, bpe, chat, fingerprints, language_id, language_model, licenses, quality)
@@ -35,6 +36,26 @@ def test_bpe_equals_the_tokenizers_library(spark, vocabulary):
         assert got[i].decoded == library.decode(wanted, skip_special_tokens=False) == (text or "")
 
 
+def test_bpe_cuts_words_as_its_pattern_says():
+    pattern = regex.compile(
+        r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+    draw = np.random.default_rng(7)
+    parts = [*"   \n\t''stmdrevlS½7.🤦𝒳é　", "'ll", "'ve"]
+    many = ["".join(draw.choice(parts, size)) for size in draw.integers(0, 12, 20_000)]     # made up for the test
+    codes = np.frombuffer(bpe.END.join([*many, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    wanted = [len(word) for text in many for word in [*pattern.findall(text), bpe.END]]
+    assert np.diff(np.flatnonzero(bpe.word_starts(codes)), append=len(codes)).tolist() == wanted
+
+
+def test_bpe_gives_the_same_ids_when_it_forgets_words(vocabulary):
+    # Made up for the test.
+    batches = [["one two <|endoftext|>three", "", "two four"], ["five one"], ["six seven eight nine", "two"]]
+    small, large = bpe.Encoder(vocabulary, most=3), bpe.Encoder(vocabulary)
+    for batch in batches:
+        for got, wanted in zip(small.encode(batch), large.encode(batch)):
+            assert got.tolist() == wanted.tolist()
+
+
 def test_bpe_decodes_broken_utf8_with_a_replacement(spark, vocabulary):
     one_byte = int(vocabulary.byte_ids[0xC3])
     row = spark.createDataFrame([([one_byte],)], "ids array<int>").select(bpe.decode(F.col("ids"), vocabulary))
