@@ -33,12 +33,12 @@ def _gamma_table(spark: SparkSession) -> DataFrame:
     ).select("gamma", F.transform("gamma", lambda x: F.log(x)).alias("log_gamma"))
 
 
-def _sample(k: int, gamma: Column, log_gamma: Column) -> Column:
+def _sample(k: int) -> Column:
     """A word's value for sample ``k`` in the upper half of a long, and its mark in the lower half."""
     drawn = F.xxhash64("term", F.lit(k))
     index = F.lit(TABLE_SIZE - 1)
-    scale = F.get(gamma, drawn.bitwiseAND(index).cast("int"))
-    value = F.get(log_gamma, F.shiftrightunsigned(drawn, 16).bitwiseAND(index).cast("int"))
+    scale = F.get("gamma", drawn.bitwiseAND(index).cast("int"))
+    value = F.get("log_gamma", F.shiftrightunsigned(drawn, 16).bitwiseAND(index).cast("int"))
     shift = F.shiftrightunsigned(drawn, 32) / float(1 << 32)
     step = F.floor(F.col("log_weight") / scale + shift)
     rank = ((value - scale * (step - shift + 1) + 100) * float(1 << 23)).cast("long")
@@ -60,8 +60,9 @@ def fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
              .agg(F.log(F.count("*")).alias("log_weight")))
     # Stored, or the plan would hold the table's numbers, and the driver every version of the plan.
     table = stored(_gamma_table(texts.sparkSession))
-    gamma, log_gamma = table.select("gamma").scalar(), table.select("log_gamma").scalar()
-    least = [F.min(_sample(k, gamma, log_gamma)).alias(f"s{k}") for k in range(SAMPLES)]
+    # Named once: as a part of every sample, the table's query would be planned again for each.
+    terms = terms.select("*", *(table.select(name).scalar().alias(name) for name in ("gamma", "log_gamma")))
+    least = [F.min(_sample(k)).alias(f"s{k}") for k in range(SAMPLES)]
     marks = [(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int")
              for k in range(SAMPLES)]
     return terms.groupBy(*key).agg(*least).select(*key, F.array(*marks).alias("samples"))

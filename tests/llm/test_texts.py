@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,12 @@ def test_bpe_decodes_broken_utf8_with_a_replacement(spark, vocabulary):
     assert row.first()[0] == "\ufffd"
 
 
+def test_fingerprints_plan_their_table_of_numbers_once(spark):
+    marks = fingerprints.fingerprints(texts(spark, ODD), ["doc_id"])
+    plan = marks._jdf.queryExecution().analyzed().toString()
+    assert len(set(re.findall(r"scalar-subquery#\d+", plan))) == 2      # the numbers and their logarithms
+
+
 @pytest.mark.parametrize("record, layout", [
     ({"messages": [{"role": "user", "content": ODD[7]}, {"role": "assistant", "content": ODD[7]}]}, "messages"),
     ({"conversations": [{"from": "human", "value": ODD[7]}, {"from": "gpt", "value": ODD[7]}]}, "from_value"),
