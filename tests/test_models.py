@@ -147,3 +147,20 @@ def test_regression_forest_beats_the_mean_and_ignores_the_file_layout(spark):
     actual, predicted = np.array([r[2:] for r in found[0]]).T
     mean = np.mean([r.AccidentCount for r in train.collect()])
     assert np.mean((predicted - actual) ** 2) < 0.95 * np.mean((mean - actual) ** 2)
+
+
+def test_large_regression_forest_grows_in_parts(spark, scratch, monkeypatch):
+    df = _table(spark, n=200)
+    prep = feat.fit_prep(df)
+    monkeypatch.setattr(models, "FOREST_PART", 4)
+    fitted = models.fit_random_forest_regressor(df, prep, trees=10, depth=3)
+    parts = [stage for stage in fitted.model.stages if hasattr(stage, "trees")]
+    assert [part.getNumTrees for part in parts] == [4, 4, 2]
+    assert len({tree.toDebugString.split("\n", 1)[1] for part in parts for tree in part.trees}) == 10
+    models.save(fitted, f"{scratch}/parts")
+    for forest in (fitted, models.load(f"{scratch}/parts")):
+        scored = forest.score(df).select("features", "prediction").limit(20).collect()
+        for row in scored:
+            each = [tree.predict(row.features) for part in parts for tree in part.trees]
+            assert math.isclose(row.prediction, sum(each) / 10)
+    assert math.isclose(sum(v for _, v in models.feature_importances(fitted, None)), 1)
