@@ -1,8 +1,11 @@
 """Text operators on small rows, against plain Python or the library that sets the format."""
 
+import glob
 import json
 import os
 import re
+import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -179,6 +182,29 @@ def test_language_model_equals_plain_counting(spark, scratch, order):
     assert sum(chance(("a",) * (order - 1) + (w,)) for w in [*(g[0] for g in grams[1]), "unseen"]) == pytest.approx(1)
 
 
+def test_language_model_takes_little_disk(spark, scratch):
+    def shuffled():
+        root = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{root}/blockmgr-*/*/shuffle_*.data"))
+
+    words = np.random.default_rng(8).integers(0, 3000, (400, 1000))
+    corpus, before = texts(spark, [" ".join(map(str, line)) for line in words]), shuffled()
+    language_model.fit(corpus.repartition(4), f"{scratch}/model")
+    size = sum(os.path.getsize(path) for path in glob.glob(f"{scratch}/model/**", recursive=True))
+    grams = sum(len(np.unique(sum(words[:, i:i - length or None] * 3000**i for i in range(length + 1))))
+                for length in (1, 2))
+    assert size < 10 * grams
+    until = time.time() + 20        # executors remove their files soon after a query ends
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
+@pytest.mark.parametrize("values", [[], [0], [0, 255, 256], [2**40, 3, 2**64 - 1]])
+def test_packed_numbers_come_back(values):
+    assert language_model.unpacked(language_model.packed(np.array(values, np.uint64))).tolist() == values
+
+
 def test_language_model_without_texts(spark, scratch):
     model = language_model.fit(texts(spark, ODD).limit(0), f"{scratch}/model")
     found = model.score([b"", b"a b"])
